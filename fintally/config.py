@@ -12,20 +12,22 @@ import datetime as dt
 from dataclasses import dataclass, field, replace
 
 
-def _utc_now() -> dt.datetime:
-    return dt.datetime.now(dt.timezone.utc).replace(tzinfo=None, microsecond=0)
+def _run_date() -> dt.datetime:
+    """Midnight UTC of the current day: a nightly build is as of its run date."""
+    now = dt.datetime.now(dt.timezone.utc)
+    return dt.datetime(now.year, now.month, now.day)
 
 
 @dataclass(frozen=True)
 class Params:
     """Frozen parameter set shared by every job.
 
-    ``as_of`` is the clock used for tenure and cohort maturity.  It is read once per
-    run (at construction) so that every table of one build sees the same instant;
-    tests pin it.  It is a naive datetime in UTC.
+    ``as_of`` is the clock used for tenure and cohort maturity: by default the run
+    date at 00:00 UTC, read once per build so that every table sees the same
+    instant; tests pin it.  It is a naive datetime in UTC.
     """
 
-    as_of: dt.datetime = field(default_factory=_utc_now)
+    as_of: dt.datetime = field(default_factory=_run_date)
     # Signup campaign known to bring in merchants that churn early.
     bad_fit_campaign_id: int = 310000017
     # Product release linked to the August 2025 OCR upload ticket spike.

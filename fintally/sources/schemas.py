@@ -8,14 +8,14 @@ same and makes a changed upstream type fail loudly at the scan.
 
 from __future__ import annotations
 
-from pyspark.sql.types import StructType
 
 
-def _schema(ddl: str) -> StructType:
-    return StructType.fromDDL(ddl)
+def _schema(ddl: str) -> str:
+    # DDL text; Spark parses it when a reader is built, so no session is needed at import.
+    return ddl
 
 
-SOURCE_SCHEMAS: dict[str, StructType] = {
+SOURCE_SCHEMAS: dict[str, str] = {
     "industries": _schema("id bigint, name string, sector string, typical_chargeback_rate double"),
     "plans": _schema("id bigint, tier string, base_price_usd double, included_payments_count bigint"),
     "partnerships": _schema("id bigint, name string, partner_short_code string, partnership_type string"),
