@@ -1,0 +1,41 @@
+"""A merge-on-read table fed by a streaming aggregation.
+
+A streaming aggregation in ``update`` mode emits, per micro-batch, the full current
+values of the groups that batch changed.  Each batch's rows are written to their
+own folder, ``<path>/_batch=<id>``, with overwrite: when a batch is replayed after a
+failure it rewrites the same folder, so nothing is counted twice, and the
+checkpoint's state store guarantees the replay computes the same rows.  The current
+table is the newest row per key across batches.
+
+Writes cost only the changed groups, never a rewrite of the whole table.
+"""
+
+from __future__ import annotations
+
+from collections.abc import Sequence
+
+from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import functions as F
+
+BATCH_COL = "_batch"
+
+
+class ChangeLogTable:
+    def __init__(self, path: str, keys: Sequence[str]):
+        self.path = path.rstrip("/")
+        self.keys = list(keys)
+
+    def append(self, changed: DataFrame, batch_id: int) -> None:
+        """Record the changed groups of one micro-batch (idempotent per batch id)."""
+        changed.write.mode("overwrite").parquet(f"{self.path}/{BATCH_COL}={batch_id}")
+
+    def current(self, spark: SparkSession) -> DataFrame:
+        """The newest row per key; NULL key values form their own groups."""
+        log = spark.read.parquet(self.path)
+        newest = Window.partitionBy(*self.keys).orderBy(F.col(BATCH_COL).desc())
+        return (
+            log.withColumn("_rank", F.row_number().over(newest))
+            .where(F.col("_rank") == 1)
+            .drop("_rank", BATCH_COL)
+        )
+
