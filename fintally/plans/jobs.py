@@ -13,7 +13,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from fintally.config import Params
-from fintally.operators import analytics, blocks, marts, metrics, quality
+from fintally.operators import analytics, blocks, churn_model, marts, metrics, quality
 from fintally.plans.pipeline import Pipeline
 from fintally.session import new_run_dir
 from fintally.sources import publish_view, write_table
@@ -479,3 +479,11 @@ def approx_card_amount_quantiles_by_processor(spark: SparkSession, root: str) ->
     p = Pipeline(spark, root)
     return analytics.approx_card_amount_quantiles_by_processor(p.stg_card_transactions, p.lookup("processors"))
 
+
+
+def churn_risk_model(spark: SparkSession, root: str) -> DataFrame:
+    """Train the churn model on all labeled health snapshots and score current customers."""
+    p = Pipeline(spark, root)
+    labeled = churn_model.labeled_snapshots(p.stg_health_scores, p.stg_organizations)
+    model = churn_model.train_churn_model(labeled)
+    return churn_model.score_current_customers(model, p.stg_health_scores, p.stg_organizations)
