@@ -42,6 +42,7 @@ class Sources:
         self.spark = spark
         self.root = root
         self._cache: dict[str, DataFrame] = {}
+        self._lookups: dict[str, DataFrame] = {}
 
     def __getitem__(self, name: str) -> DataFrame:
         if name not in self._cache:
@@ -49,5 +50,7 @@ class Sources:
         return self._cache[name]
 
     def lookup(self, name: str) -> DataFrame:
-        """A small reference table, marked for broadcast when its size allows."""
-        return sized_broadcast(self[name])
+        """A small reference table, marked for broadcast when its size allows (checked once)."""
+        if name not in self._lookups:
+            self._lookups[name] = sized_broadcast(self[name])
+        return self._lookups[name]
