@@ -20,7 +20,8 @@ def shared_work_dir(spark: SparkSession) -> str:
     """
     conf_dir = spark.conf.get("spark.checkpoint.dir", None)
     if not conf_dir:
-        conf_dir = spark.sparkContext.getConf().get("spark.checkpoint.dir", None)
+        # Set programmatically with SparkContext.setCheckpointDir.
+        conf_dir = spark.sparkContext.getCheckpointDir()
     if not conf_dir:
         raise RuntimeError(
             "spark.checkpoint.dir is not set; point it at a shared folder "

@@ -25,8 +25,8 @@ from fintally.config import Params
 from fintally.operators import staging
 from fintally.session import new_run_dir, use_utc
 from fintally.sources.schemas import SOURCE_SCHEMAS
-from fintally.sources.tables import sized_broadcast, read_source
 from fintally.functions import parse_text_ts
+from fintally.sources.tables import read_source, sized_broadcast
 from fintally.streaming.changelog import ChangeLogTable
 
 c = F.col
@@ -92,7 +92,9 @@ def approved_sales_by_industry_month_aggregation(
     txns: DataFrame, orgs: DataFrame, industries: DataFrame
 ) -> DataFrame:
     staged = staging.stage_card_transactions(txns)
-    org_industry = orgs.select(c("id").alias("org_id"), "industry_id")
+    # Broadcast the two-column organization projection when its row count allows, so a
+    # merchant with a large share of each micro-batch does not land in one join task.
+    org_industry = sized_broadcast(orgs.select(c("id").alias("org_id"), "industry_id"))
     known = industries.select(c("id").alias("industry_id"))
     return (
         staged.where(c("is_sale") & c("is_approved"))
