@@ -285,6 +285,39 @@ def campaigns_from_signups(orgs: DataFrame, params: Params) -> DataFrame:
     )
 
 
+def stage_marketing_campaigns(campaigns: DataFrame, params: Params) -> DataFrame:
+    """A marketing campaign catalogue with lenient casts, the reported churn rate and the bad-fit flag.
+
+    Input columns: ``id, name, campaign_type, channel, target_segment, utm_source,
+    utm_medium, utm_campaign, budget_usd, spend_usd, signups_count, activated_count,
+    churned_within_90d_count, cac_usd`` (numbers possibly as text) and
+    ``started_at, ended_at`` (date text).  ``churn_rate_90d`` is the rate the source
+    reports, unrounded; it is NULL without signups.
+    """
+    signups = c("signups_count").try_cast("bigint")
+    churned = c("churned_within_90d_count").try_cast("bigint")
+    return campaigns.select(
+        c("id").alias("campaign_id"),
+        c("name").alias("campaign_name"),
+        "campaign_type",
+        "channel",
+        "target_segment",
+        "utm_source",
+        "utm_medium",
+        "utm_campaign",
+        c("budget_usd").try_cast("double").alias("budget_usd"),
+        c("spend_usd").try_cast("double").alias("spend_usd"),
+        signups.alias("signups_count"),
+        c("activated_count").try_cast("bigint").alias("activated_count"),
+        churned.alias("churned_within_90d_count"),
+        c("cac_usd").try_cast("double").alias("cac_usd"),
+        F.try_divide(churned.cast("double"), signups).alias("churn_rate_90d"),
+        parse_iso_date(c("started_at").cast("string")).alias("campaign_start_date"),
+        parse_iso_date(c("ended_at").cast("string")).alias("campaign_end_date"),
+        (c("id") == F.lit(params.bad_fit_campaign_id)).alias("is_bad_fit_campaign"),
+    )
+
+
 # Documented order of the KYC/KYB onboarding steps.
 KYC_STEP_ORDER = ("personal_details", "company_details", "legal_details", "industry")
 

@@ -279,3 +279,59 @@ def test_current_state_prefers_latest_completion(spark):
     got = {r.id: r for r in analytics.payments_current_state(pay).collect()}
     assert (got[1].status, got[1].completed_at, got[1].deliveries) == ("completed", dt.datetime(2025, 1, 2), 3)
     assert (got[2].status, got[2].deliveries) == ("processing", 2)
+
+
+def test_last_touch_attribution_keeps_newest_last_touch(spark):
+    touches = spark.createDataFrame(
+        [(1, 10, ts("2025-01-01 00:00:00"), "last_touch"), (1, 11, ts("2025-02-01 00:00:00"), "last_touch"),
+         (1, 12, ts("2025-03-01 00:00:00"), "first_touch"), (2, 20, None, "last_touch"),
+         (2, 21, ts("2024-01-01 00:00:00"), "last_touch"), (3, 30, ts("2025-01-01 00:00:00"), "last_touch"),
+         (3, 31, ts("2025-01-01 00:00:00"), "last_touch")],
+        "organization_id bigint, marketing_campaign_id bigint, touchpoint_at timestamp, attribution_model string",
+    )
+    got = {r.organization_id: r.marketing_campaign_id for r in blocks.last_touch_attribution(touches).collect()}
+    assert got == {1: 11, 2: 21, 3: 31}
+
+
+def test_marketing_campaign_staging_and_cohort_cost(spark):
+    campaigns = spark.createDataFrame(
+        [(310000017, "Spring", "paid_social", "meta", "1000.5", "40", "10", "2025-03-01"),
+         (5, "Zero", "referral", "email", "0", "0", "0", "2025-02-30")],
+        "id bigint, name string, campaign_type string, channel string, spend_usd string, signups_count string, "
+        "churned_within_90d_count string, started_at string",
+    )
+    for col in ("target_segment", "utm_source", "utm_medium", "utm_campaign", "budget_usd", "activated_count",
+                "cac_usd", "ended_at"):
+        campaigns = campaigns.withColumn(col, F.lit(None).cast("string"))
+    staged = {r.campaign_id: r for r in staging.stage_marketing_campaigns(campaigns, P).collect()}
+    assert staged[310000017].churn_rate_90d == 0.25 and staged[310000017].is_bad_fit_campaign
+    assert staged[5].churn_rate_90d is None and staged[5].campaign_start_date is None
+    summary = spark.createDataFrame(
+        [(1, "active", 10.0, ts("2025-01-01 00:00:00"), None), (2, "trial", 0.0, ts("2025-01-01 00:00:00"), None)],
+        "org_id bigint, account_status string, mrr_usd double, org_created_at timestamp, churned_at timestamp",
+    )
+    attributions = spark.createDataFrame([(1, 310000017), (2, 310000017)], "organization_id bigint, marketing_campaign_id bigint")
+    stg = staging.stage_marketing_campaigns(campaigns, P)
+    (row,) = marts.campaign_cohort_churn(
+        stg.where("campaign_id = 310000017"), attributions, summary, P,
+        campaign_columns=("campaign_name", "channel", "spend_usd", "is_bad_fit_campaign"),
+    ).collect()
+    assert (row.attributed_orgs, row.activated_orgs, row.cac_usd) == (2, 1, 1000.5)
+
+
+def test_sanctions_screening_flags(spark):
+    screenings = spark.createDataFrame(
+        [(1, "potential_match", "v2026.03", True, "2026-03-02 10:00:00", "7"),
+         (2, "clear", "v2026.02", None, "bad", ""),
+         (3, None, None, False, None, None)],
+        "id bigint, outcome string, screening_list_version string, caused_payment_delay boolean, screened_at string, target_id string",
+    )
+    for col, typ in (("target_type", "string"), ("organization_id", "bigint"), ("reviewer_user_id", "string"),
+                     ("match_score", "double"), ("matched_list", "string"), ("review_outcome", "string"),
+                     ("delay_seconds", "bigint"), ("reviewed_at", "string")):
+        screenings = screenings.withColumn(col, F.lit(None).cast(typ))
+    got = {r.screening_id: r for r in staging.stage_sanctions_screenings(screenings, P).collect()}
+    assert (got[1].is_false_positive, got[1].is_problematic_list_version, got[1].caused_delay) == (True, True, True)
+    assert got[1].screened_month == dt.date(2026, 3, 1) and got[1].target_id == 7
+    assert (got[2].is_clear, got[2].caused_delay, got[2].screened_month, got[2].target_id) == (True, None, None, None)
+    assert (got[3].is_clear, got[3].is_problematic_list_version) == (None, None)
