@@ -33,7 +33,10 @@ def write_table(
     """
     out = df
     if partition_by is not None:
-        out = out.repartition(partition_by).sortWithinPartitions(partition_by, *sort_by)
+        # An explicit count keeps adaptive execution from folding the shuffle into one
+        # task that would then write every date folder in turn.
+        tasks = int(df.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+        out = out.repartition(tasks, partition_by).sortWithinPartitions(partition_by, *sort_by)
         writer = out.write.mode("overwrite").partitionBy(partition_by)
     else:
         if sort_by:
