@@ -513,6 +513,21 @@ SELECT txn_month, processor_name, volume_usd,
 FROM v"""
 
 
+SUPPORT_TICKETS_BY_FEATURE_WEEK_STREAM = f"""
+WITH t AS ({STAGED_SUPPORT_TICKETS})
+SELECT ticket_week, feature_area, category, sub_category, priority, channel, count(*) AS ticket_count,
+       count(*) FILTER (WHERE is_resolved) AS resolved_count,
+       count(*) FILTER (WHERE sla_breached) AS sla_breached_count
+FROM t GROUP BY ALL"""
+
+CARD_INTERCHANGE_STREAM = f"""
+SELECT {_month(_ts('t.created_at'))} AS txn_month, p.name AS processor_name, count(*) AS txn_count,
+       sum(t.amount_usd) AS volume_usd, sum(t.interchange_amount) AS total_interchange_usd,
+       count(*) FILTER (WHERE t.outcome = 'declined') AS declined_count
+FROM card_transactions t JOIN processors p ON p.id = t.processor_id
+WHERE t.transaction_type = 'sale' GROUP BY 1, 2"""
+
+
 def reference_sql(as_of: dt.datetime | None = None) -> dict[str, str]:
     """Reference SQL per job name; ``as_of`` pins the clock of tenure-based columns."""
     as_of = as_of or Params().as_of
@@ -560,4 +575,8 @@ def reference_sql(as_of: dt.datetime | None = None) -> dict[str, str]:
         "payments_current_state": PAYMENTS_CURRENT_STATE,
         "top_merchants_by_card_volume": TOP_MERCHANTS_BY_CARD_VOLUME,
         "processor_volume_share_month": PROCESSOR_VOLUME_SHARE_MONTH,
+        "support_tickets_by_feature_week_stream": SUPPORT_TICKETS_BY_FEATURE_WEEK_STREAM,
+        "approved_sales_by_industry_month_stream": MONTHLY_APPROVED_SALES,
+        "card_interchange_stream": CARD_INTERCHANGE_STREAM,
+        "payments_current_state_stream": PAYMENTS_CURRENT_STATE,
     }

@@ -8,6 +8,7 @@ import pytest
 from fintally import Params
 from fintally.plans import jobs
 from fintally.plans.reference_sql import reference_sql
+from fintally.streaming import jobs as stream_jobs
 from tests.compare import assert_same_rows, duck
 from tests.conftest import RAW_TABLES, data_dir
 
@@ -16,7 +17,7 @@ NAMES = sorted(reference_sql(AS_OF))
 
 
 def _run(spark, name, root):
-    fn = getattr(jobs, name)
+    fn = getattr(stream_jobs, name) if name.endswith("_stream") else getattr(jobs, name)
     if "params" in inspect.signature(fn).parameters:
         return fn(spark, root, params=Params(as_of=AS_OF))
     return fn(spark, root)
