@@ -127,10 +127,14 @@ def at_risk_organizations(org_summary_df: DataFrame) -> DataFrame:
 def health_band_mix_by_week(stg_health: DataFrame) -> DataFrame:
     """Organizations per health band and snapshot date, with mean score and churn risk.
 
-    Exact repeated snapshots count once.  Repeats share their id, so they are
-    removed by id (one shuffle on the id) before the per-week aggregation.
+    Exact repeated snapshots count once: the needed columns, the id among them, are
+    made distinct (a hash aggregate on all of them) before the per-date aggregation.
     """
-    distinct_rows = stg_health.where(c("score_date").isNotNull()).dropDuplicates(["health_score_id"])
+    distinct_rows = (
+        stg_health.where(c("score_date").isNotNull())
+        .select("health_score_id", "org_id", "score_date", "health_band", "health_score", "churn_risk_score")
+        .distinct()
+    )
     return distinct_rows.groupBy("score_date", "health_band").agg(
         F.count_distinct("org_id").alias("org_count"),
         F.count(F.lit(1)).alias("snapshot_count"),
