@@ -373,7 +373,7 @@ def assert_campaign_churn_elevated(spark: SparkSession, root: str) -> DataFrame:
 def check_report(spark: SparkSession, root: str) -> DataFrame:
     """Every declared check on raw tables, staging views and marts, with severity and status."""
     p = Pipeline(spark, root)
-    return quality.check_report(all_checked_tables(p))
+    return quality.check_report(all_checked_tables(p), evaluate_on=quality.STAGED_FROM_RAW)
 
 
 def all_checked_tables(p: Pipeline, stored: dict[str, DataFrame] | None = None) -> dict[str, DataFrame]:

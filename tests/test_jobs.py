@@ -193,3 +193,14 @@ def test_read_source_uses_declared_schema(spark, sf001):
     df = read_source(spark, sf001, "payments")
     assert dict(df.dtypes)["third_party_fee_amount"] == "string"
     assert dict(df.dtypes)["initiated_at"] == "timestamp"
+
+
+def test_check_report_same_whether_raw_checks_share_the_staging_pass(spark, odd):
+    from fintally.operators import quality
+
+    p = Pipeline(spark, odd)
+    tables = jobs.all_checked_tables(p)
+    separate = quality.check_report(tables).collect()
+    shared = quality.check_report(tables, evaluate_on=quality.STAGED_FROM_RAW).collect()
+    assert sorted(map(tuple, separate)) == sorted(map(tuple, shared))
+    assert any(r.status != "pass" for r in shared)
