@@ -58,6 +58,25 @@ def refund_rate_by_org_month(stg_txns: DataFrame) -> DataFrame:
     )
 
 
+def decline_rate_by_card_brand_month(stg_txns: DataFrame) -> DataFrame:
+    """Card sale declines by card brand, funding type and month, with approved USD volume.
+
+    Every sale row counts (repeats included); a NULL outcome is neither approved nor
+    declined, so ``decline_rate`` is declines over decided sales.
+    """
+    agg = stg_txns.where(c("is_sale")).groupBy(
+        c("txn_month").alias("month"), "card_brand", "card_funding_type"
+    ).agg(
+        F.count(F.lit(1)).alias("sale_count"),
+        F.count_if(c("is_approved")).alias("approved_count"),
+        F.count_if(c("is_declined")).alias("declined_count"),
+        F.sum(F.when(c("is_approved"), c("amount_usd"))).alias("approved_usd"),
+    )
+    return agg.withColumn(
+        "decline_rate", ratio("declined_count", c("approved_count") + c("declined_count"))
+    )
+
+
 def payment_volume_by_org_week(stg_payments: DataFrame) -> DataFrame:
     """Weekly payment counts and USD volume per organization and direction."""
     return stg_payments.groupBy("org_id", "initiated_week", "direction").agg(

@@ -123,6 +123,7 @@ def stage_card_transactions(txns: DataFrame) -> DataFrame:
         "amount_usd",
         "card_brand",
         "card_country",
+        "card_funding_type",
         "interchange_amount",
         "interchange_rate_bps",
         "platform_fee_amount",

@@ -415,6 +415,11 @@ def refund_rate_by_org_month(spark: SparkSession, root: str) -> DataFrame:
     return analytics.refund_rate_by_org_month(Pipeline(spark, root).stg_card_transactions)
 
 
+def decline_rate_by_card_brand_month(spark: SparkSession, root: str) -> DataFrame:
+    """Card sale decline rate and approved volume by card brand, funding type and month."""
+    return analytics.decline_rate_by_card_brand_month(Pipeline(spark, root).stg_card_transactions)
+
+
 def payment_volume_by_org_week(spark: SparkSession, root: str) -> DataFrame:
     """Weekly payment counts and USD volume per organization and direction."""
     return analytics.payment_volume_by_org_week(Pipeline(spark, root).stg_payments)

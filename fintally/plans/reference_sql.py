@@ -450,6 +450,14 @@ SELECT organization_id AS org_id, {_month(_ts('created_at'))} AS month,
        {_ratio("count(*) FILTER (WHERE transaction_type = 'refund')", "count(*) FILTER (WHERE transaction_type = 'sale')")} AS refund_rate
 FROM card_transactions WHERE transaction_type IN ('sale', 'refund') GROUP BY 1, 2"""
 
+DECLINE_RATE_BY_CARD_BRAND_MONTH = f"""
+SELECT {_month(_ts('created_at'))} AS month, card_brand, card_funding_type, count(*) AS sale_count,
+       count(*) FILTER (WHERE outcome = 'approved') AS approved_count,
+       count(*) FILTER (WHERE outcome = 'declined') AS declined_count,
+       sum(amount_usd) FILTER (WHERE outcome = 'approved') AS approved_usd,
+       {_ratio("count(*) FILTER (WHERE outcome = 'declined')", "count(*) FILTER (WHERE outcome IN ('approved', 'declined'))")} AS decline_rate
+FROM card_transactions WHERE transaction_type = 'sale' GROUP BY 1, 2, 3"""
+
 PAYMENT_VOLUME_BY_ORG_WEEK = f"""
 SELECT organization_id AS org_id, {_week(_tsz('initiated_at'))} AS initiated_week, direction,
        count(*) AS payment_count, count(*) FILTER (WHERE status = 'completed') AS completed_count,
@@ -568,6 +576,7 @@ def reference_sql(as_of: dt.datetime | None = None) -> dict[str, str]:
         "chargeback_rate_by_org_month": CHARGEBACK_RATE_BY_ORG_MONTH,
         "refund_rate_by_org_month": REFUND_RATE_BY_ORG_MONTH,
         "payment_volume_by_org_week": PAYMENT_VOLUME_BY_ORG_WEEK,
+        "decline_rate_by_card_brand_month": DECLINE_RATE_BY_CARD_BRAND_MONTH,
         "payment_completion_time_by_week": PAYMENT_COMPLETION_TIME_BY_WEEK,
         "payment_gross_profit_by_org_month": PAYMENT_GROSS_PROFIT_BY_ORG_MONTH,
         "chargeback_outcomes_by_reason_month": CHARGEBACK_OUTCOMES_BY_REASON_MONTH,
