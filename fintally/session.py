@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import re
+import tempfile
 import uuid
 
 from pyspark.sql import SparkSession
@@ -16,12 +18,17 @@ def shared_work_dir(spark: SparkSession) -> str:
     """The cluster-wide folder for checkpoints and intermediate tables.
 
     It is the folder named by ``spark.checkpoint.dir``.  Jobs that cut lineage or keep
-    streaming state write there, never to a machine-local temporary folder.
+    streaming state write there.  Where it is unset, a session that runs in one process
+    gets a new temporary folder; on a cluster that is an error, since executors do not
+    share their local disks.
     """
     conf_dir = spark.conf.get("spark.checkpoint.dir", None)
     if not conf_dir:
         # Set programmatically with SparkContext.setCheckpointDir.
         conf_dir = spark.sparkContext.getCheckpointDir()
+    if not conf_dir and re.fullmatch(r"local(\[[^,\]]*(,\s*\d+)?\])?", spark.sparkContext.master):
+        spark.sparkContext.setCheckpointDir(tempfile.mkdtemp(prefix="run-"))
+        conf_dir = spark.sparkContext.getCheckpointDir()
     if not conf_dir:
         raise RuntimeError(
             "spark.checkpoint.dir is not set; point it at a shared folder "
