@@ -16,7 +16,7 @@ those between sets that this has not already connected.
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Iterable, Iterator
 
 import numpy as np
 import pandas as pd
@@ -26,21 +26,23 @@ from pyspark.sql import functions as F
 
 from fintally.llm.components import connected_components
 from fintally.llm.storage import KeyFilter, key_filter, stored
-from fintally.llm.words import WordHashes, window_hashes, words_of
+from fintally.llm.words import distinct, hashed, window_hashes
 
 SHINGLE_WORDS = 5
 #: Frequent shingles that are sent to every task (16 bytes each); the order of prefixes depends
 #: on them, results do not.
-MAX_FREQUENT = 1 << 17
-MAX_MATCHES = 8
+MAX_FREQUENT = 1 << 16
+MAX_MATCHES = 64
+#: Other sets that a shingle outside the frequent ones is expected to meet.
+RARE_MEETS = 0.05
 
 
-def shingle_set(text: str | None, known: WordHashes) -> np.ndarray:
-    """Sorted hashes of the distinct shingles of a whole text; a shorter text is one shingle."""
-    hashes = known.of(words_of(text, lower=True))
-    if len(hashes) >= SHINGLE_WORDS:
-        return np.unique(window_hashes(hashes, SHINGLE_WORDS))
-    return window_hashes(hashes, len(hashes)) ^ np.uint64(len(hashes)) if len(hashes) else np.empty(0, np.uint64)
+def shingle_sets(texts: Iterable[str | None]) -> Iterator[np.ndarray]:
+    """Sorted hashes of the distinct shingles of each whole text; a shorter text is one shingle."""
+    for words, shingles in hashed(texts, SHINGLE_WORDS, lower=True):
+        if 0 < len(words) < SHINGLE_WORDS:
+            shingles = window_hashes(words, len(words)) ^ np.uint64(len(words))
+        yield distinct(shingles)
 
 
 def _set_id(shingles: np.ndarray) -> int:
@@ -58,31 +60,27 @@ class Prefixes:
     def cut(self, s: np.ndarray) -> tuple[np.ndarray, int, float]:
         """The prefix, the matches it asks for, and how typical the set is (mean frequency)."""
         n = len(s)
-        most = n - -(-3 * n // 4) + 1
-        if not len(self.frequent):
-            return s[:most], 1, 0.0
-        at = np.minimum(np.searchsorted(self.frequent, s), len(self.frequent) - 1)
-        count = np.where(self.frequent[at] == s, self.counts[at], 0)
+        least = n - -(-3 * n // 4)  # what precedes the first match that must come
+        count = np.zeros(n)
+        if len(self.frequent):
+            at = np.minimum(np.searchsorted(self.frequent, s), len(self.frequent) - 1)
+            count = np.where(self.frequent[at] == s, self.counts[at], 0)
         common = np.flatnonzero(count)
-        if not len(common):
-            return s[:most], 1, 0.0
-        order = np.concatenate([np.flatnonzero(count == 0), common[np.argsort(count[common], kind="stable")]])
-        # Candidates that a prefix brings, each to be compared in n steps, if m of its shingles must match.
-        matches = np.arange(1, min(MAX_MATCHES, n - most + 1) + 1)
-        met = np.cumsum(count[order])[most - 2 + matches]
-        m = int(matches[np.argmin(met + n * met / matches)])
-        return s[order[: most - 1 + m]], m, float(count.mean())
+        order = np.concatenate([np.flatnonzero(count == 0), common[np.argsort(count[common], kind="stable")]]) if len(common) else np.arange(n)
+        # A shingle more to store, against candidates that meet by chance and are each compared in n steps.
+        matches = np.arange(1, min(MAX_MATCHES, n - least) + 1)
+        met = np.cumsum(count[order] + RARE_MEETS)[least - 1 + matches]
+        m = int(matches[np.argmin(matches + n * met / matches**2)])
+        return s[order[: least + m]], m, float(count.mean())
 
 
 def _per_batch_counts(docs: DataFrame, prefixes: Prefixes | None) -> DataFrame:
     """How many distinct sets hold each shingle: of all shingles repeated within a batch, or of all prefixes."""
 
     def counted(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        known = WordHashes()
         for rows in batches:
             sets = {}
-            for text in rows["text"]:
-                s = shingle_set(text, known)
+            for s in shingle_sets(rows["text"]):
                 if len(s):
                     sets[_set_id(s)] = prefixes.cut(s)[0] if prefixes else s
             if sets:
@@ -103,8 +101,7 @@ def _members(docs: DataFrame) -> DataFrame:
 
     @F.pandas_udf("n long, id long")
     def described(texts: pd.Series) -> pd.DataFrame:
-        known = WordHashes()
-        sets = [shingle_set(t, known) for t in texts]
+        sets = list(shingle_sets(texts))
         return pd.DataFrame({"n": [len(s) for s in sets], "id": pd.array([_set_id(s) if len(s) else None for s in sets], dtype="Int64")})
 
     return docs.select("doc_id", described("text").alias("s")).select("doc_id", F.col("s.n").alias("n_shingles"), F.col("s.id").alias("set_id"))
@@ -114,11 +111,9 @@ def _postings(docs: DataFrame, prefixes: Prefixes, repeated: KeyFilter) -> DataF
     """One row for each set and prefix shingle that another set may have in its prefix too."""
 
     def listed(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        known = WordHashes()
         for rows in batches:
             found = {}
-            for text in rows["text"]:
-                s = shingle_set(text, known)
+            for s in shingle_sets(rows["text"]):
                 if len(s) and (name := _set_id(s)) not in found:
                     prefix, m, typical = prefixes.cut(s)
                     prefix = prefix[repeated.has(prefix)]
@@ -140,10 +135,9 @@ def _similar(pairs: DataFrame, docs: DataFrame, first_doc: DataFrame) -> DataFra
     needed = key_filter(wanted.join(first_doc, "set_id"), "doc_id")
 
     def loaded(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        known = WordHashes()
         for rows in batches:
             texts = rows["text"][needed.has(rows["doc_id"].to_numpy().astype(np.int64).view(np.uint64))]
-            sets = [s for s in (shingle_set(t, known) for t in texts) if len(s)]
+            sets = [s for s in shingle_sets(texts) if len(s)]
             yield pd.DataFrame({"set_id": [_set_id(s) for s in sets], "shingles": [s.tobytes() for s in sets]})
 
     sets = docs.select("doc_id", "text").filter("doc_id is not null").mapInPandas(loaded, "set_id long, shingles binary").dropDuplicates(["set_id"])
@@ -153,7 +147,7 @@ def _similar(pairs: DataFrame, docs: DataFrame, first_doc: DataFrame) -> DataFra
         out = []
         for a, b in zip(left, right, strict=True):
             x, y = np.frombuffer(a, np.uint64), np.frombuffer(b, np.uint64)
-            both = len(x) + len(y) - len(np.union1d(x, y))
+            both = len(x) + len(y) - len(distinct(np.concatenate([x, y])))
             out.append(4 * both >= 3 * (len(x) + len(y) - both))
         return pd.Series(out, dtype=bool)
 

@@ -17,7 +17,7 @@ import pandas as pd
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from fintally.llm.words import WordHashes, covered, window_hashes, words_of
+from fintally.llm.words import covered, hashed, words_of
 
 #: A common word makes up at least this share of its language's words: at most 500 a language.
 MIN_WORD_SHARE = 0.002
@@ -153,14 +153,13 @@ def references(docs: DataFrame) -> LanguageReferences:
     return LanguageReferences(kept, classes, np.column_stack([words[:, common], rest]), [shell.common[i] for i in common])
 
 
-def base_counts(text: str | None, words: list[bytes], known: WordHashes) -> tuple[int, int, int, int]:
-    """word_chars, n_symbols, n_dup_lines, n_repeat_words of a whole text."""
+def base_counts(text: str | None, words: list[bytes], windows: np.ndarray) -> tuple[int, int, int, int]:
+    """word_chars, n_symbols, n_dup_lines, n_repeat_words of a whole text with these words and window hashes."""
     raw = (text or "").encode("utf-8", "replace")
     letters = sum(map(len, words))
     if not raw.isascii():  # code points are the bytes that do not continue one; blanks are ASCII
         letters -= int(np.count_nonzero((np.frombuffer(raw, np.uint8) & 0xC0) == 0x80))
     lines = [x for x in raw.split(b"\n") if x.strip(b" \t\n\r\x0b\x0c")]
-    windows = window_hashes(known.of(words), REPEAT_WINDOW)
     repeated = 0
     if len(windows):
         _, which, n = np.unique(windows, return_inverse=True, return_counts=True)
@@ -184,10 +183,10 @@ def judge(text: Column, refs: LanguageReferences) -> Column:
 
     @F.pandas_udf(RESULT)
     def judged(texts: pd.Series) -> pd.DataFrame:
-        known, rows = WordHashes(), []
-        for value in texts:
+        rows = []
+        for value, (_, windows) in zip(texts, hashed(texts, REPEAT_WINDOW), strict=True):
             words = words_of(value)
-            counts = base_counts(value, words, known)
+            counts = base_counts(value, words, windows)
             failed = len(words) < MIN_WORDS or 100 * counts[3] > MAX_REPEATED_PERCENT * len(words)
             a, b = refs.distances(value, [w.lower() for w in words])
             strays = (len(value or "") >= refs.min_chars and a > refs.max_class_distance) or (len(words) >= refs.min_words and b > refs.max_word_distance)

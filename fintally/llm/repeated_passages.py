@@ -22,7 +22,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from fintally.llm.storage import KeyFilter, key_filter
-from fintally.llm.words import WordHashes, covered, window_hashes, words_of
+from fintally.llm.words import covered, hashed, words_of
 
 PHRASE_WORDS = 20
 ANCHOR_WORDS = 8
@@ -38,22 +38,25 @@ def _sliding(values: np.ndarray, size: int, pick: np.ufunc) -> np.ndarray:
     return pick(out[: len(values) - size + 1], out[size - width :]) if width < size else out
 
 
-def anchors(hashes: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """Each phrase's anchor, and the hashes of all places that are an anchor of some phrase."""
-    parts = window_hashes(hashes, ANCHOR_WORDS)
-    if len(parts) < _PARTS:
-        return np.empty(0, np.uint64), np.empty(0, np.uint64)
-    of_phrase = _sliding(parts, _PARTS, np.minimum)
+def phrase_anchors(parts: np.ndarray) -> np.ndarray:
+    """Each phrase's anchor; ``parts`` are the hashes of all runs of ``ANCHOR_WORDS`` words."""
+    return _sliding(parts, _PARTS, np.minimum) if len(parts) >= _PARTS else parts[:0]
+
+
+def anchor_places(parts: np.ndarray) -> np.ndarray:
+    """The hashes of all places that are an anchor of some phrase."""
+    of_phrase = phrase_anchors(parts)
+    if not len(of_phrase):
+        return of_phrase
     padding = np.zeros(_PARTS - 1, np.uint64)
     best = _sliding(np.concatenate([padding, of_phrase, padding]), _PARTS, np.maximum)
-    return of_phrase, parts[parts == best]
+    return parts[parts == best]
 
 
 def _repeated_anchors(docs: DataFrame) -> KeyFilter:
     def places(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        known = WordHashes()
         for rows in batches:
-            found = [anchors(known.of(words_of(t)))[1] for t in rows["text"]]
+            found = [anchor_places(parts) for _, parts in hashed(rows["text"], ANCHOR_WORDS)]
             keys, n = np.unique(np.concatenate(found), return_counts=True) if found else (np.empty(0, np.uint64), [])
             yield pd.DataFrame({"anchor": keys.view(np.int64), "n": n})
 
@@ -78,14 +81,11 @@ def without_repeated_passages(docs: DataFrame) -> DataFrame:
     repeated = _repeated_anchors(docs)
 
     def phrases(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        known = WordHashes()
         for rows in batches:
             ids, keys = [], []
-            for doc_id, text in zip(rows["doc_id"], rows["text"], strict=True):
-                hashes = known.of(words_of(text))
-                own = window_hashes(hashes, PHRASE_WORDS)
+            for doc_id, (_, parts, own) in zip(rows["doc_id"], hashed(rows["text"], ANCHOR_WORDS, PHRASE_WORDS), strict=True):
                 if len(own):
-                    own = own[repeated.has(anchors(hashes)[0])]
+                    own = own[repeated.has(phrase_anchors(parts))]
                     keys.append(own)
                     ids.append(np.full(len(own), doc_id, np.int64))
             if keys:
@@ -98,14 +98,12 @@ def without_repeated_passages(docs: DataFrame) -> DataFrame:
 
     @F.pandas_udf("n_words long, n_removed long, kept_sha256 string, kept_text string, factors array<struct<start:int,end:int>>")
     def parsed(texts: pd.Series, firsts: pd.Series) -> pd.DataFrame:
-        known, out = WordHashes(), []
-        for text, here in zip(texts, firsts, strict=True):
+        out = []
+        for text, here, (_, parts, own) in zip(texts, firsts, hashed(texts, ANCHOR_WORDS, PHRASE_WORDS), strict=True):
             words = words_of(text)
-            hashes = known.of(words)
             starts = np.empty(0, np.int64)
-            own = window_hashes(hashes, PHRASE_WORDS)
             if len(own):
-                places = np.flatnonzero(repeated.has(anchors(hashes)[0]))
+                places = np.flatnonzero(repeated.has(phrase_anchors(parts)))
                 keys, at = np.unique(own[places], return_index=True)  # at: where a phrase begins for the first time
                 new = at[np.isin(keys, np.asarray(here, np.int64).view(np.uint64))] if here is not None else []
                 starts = np.delete(places, new)

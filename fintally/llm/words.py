@@ -2,15 +2,16 @@
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Iterable, Iterator
 
 import numpy as np
-import xxhash
 
-#: Words remembered by a task before it starts its table anew (about 200 bytes each).
-MAX_KEPT_WORDS = 400_000
+_GROUP_BYTES = 1 << 20
 _STEP = np.uint64(0x9E3779B97F4A7C15)
+_INVERSE = np.uint64(pow(0x9E3779B97F4A7C15, -1, 1 << 64))
 _MIX = np.uint64(0xD6E8FEB86659FD93)
+_IN_WORD = np.array([c not in b" \t\n\r\x0b\x0c" for c in range(256)])
+_CODE = np.array([(c + 1) * 0xBF58476D1CE4E5B9 ** 3 % (1 << 64) ^ (c + 1) * 0x94D049BB133111EB % (1 << 64) for c in range(256)], np.uint64)
 
 
 def words_of(text: str | None, lower: bool = False) -> list[bytes]:
@@ -19,17 +20,71 @@ def words_of(text: str | None, lower: bool = False) -> list[bytes]:
     return (raw.lower() if lower else raw).split()
 
 
-class WordHashes(dict):
-    """Hashes each distinct word once per task."""
+def _powers(n: int) -> tuple[np.ndarray, np.ndarray]:
+    """The first ``n`` powers of the hash's base and of its inverse, kept for the next text."""
+    global _kept
+    if len(_kept[0]) < n:
+        size = 1 << n.bit_length()
+        _kept = tuple(np.cumprod(np.r_[np.uint64(1), np.full(size - 1, base, np.uint64)]) for base in (_STEP, _INVERSE))
+    return _kept[0][:n], _kept[1][:n]
 
-    def __missing__(self, word: bytes) -> int:
-        value = self[word] = xxhash.xxh3_64_intdigest(word)
-        return value
 
-    def of(self, words: Sequence[bytes]) -> np.ndarray:
-        if len(self) > MAX_KEPT_WORDS:
-            self.clear()
-        return np.fromiter(map(self.__getitem__, words), np.uint64, len(words))
+_kept = (np.empty(0, np.uint64), np.empty(0, np.uint64))
+
+
+def _hash_words(codes: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """The hash and the start of each word.
+
+    A word's hash is a polynomial in its bytes, read off the running sum over the whole text.
+    """
+    inside = _IN_WORD.take(codes)
+    edges = np.flatnonzero(np.diff(inside, prepend=False, append=False))
+    starts, ends = edges[::2], edges[1::2]
+    power, inverse = _powers(len(codes) + 1)
+    total = np.zeros(len(codes) + 1, np.uint64)
+    np.cumsum(_CODE.take(codes) * power[:-1], out=total[1:])
+    return _mixed((total[ends] - total[starts]) * inverse[starts]), starts
+
+
+def hashed(texts: Iterable[str | None], *sizes: int, lower: bool = False) -> Iterator[tuple[np.ndarray, ...]]:
+    """For each whole text: the hash of each of its words, then its window hashes of each size.
+
+    The words are those of ``words_of``.  Short texts are hashed together, about a megabyte at
+    a time, which saves most of numpy's cost for each call.
+    """
+    group: list[bytes] = []
+    size = 0
+    for text in texts:
+        raw = (text or "").encode("utf-8", "replace")
+        group.append(raw.lower() if lower else raw)
+        size += len(raw) + 1
+        if size >= _GROUP_BYTES:
+            yield from _hash_group(group, sizes)
+            group, size = [], 0
+    if group:
+        yield from _hash_group(group, sizes)
+
+
+def _hash_group(group: list[bytes], sizes: tuple[int, ...]) -> Iterator[tuple[np.ndarray, ...]]:
+    hashes, starts = _hash_words(np.frombuffer(b"\n".join(group), np.uint8))
+    ends = np.searchsorted(starts, np.cumsum([len(g) + 1 for g in group])).tolist()
+    windows = [window_hashes(hashes, k) for k in sizes]
+    begin = 0
+    for end in ends:
+        yield hashes[begin:end], *(w[begin : max(begin, end - k + 1)] for w, k in zip(windows, sizes, strict=True))
+        begin = end
+
+
+def _mixed(values: np.ndarray) -> np.ndarray:
+    values = values ^ (values >> np.uint64(32))
+    values *= _MIX
+    return values ^ (values >> np.uint64(29))
+
+
+def distinct(values: np.ndarray) -> np.ndarray:
+    """Sorted distinct values; quicker than numpy's own function for a text's few hundred."""
+    values = np.sort(values)
+    return values[np.r_[True, values[1:] != values[:-1]]] if len(values) else values
 
 
 def window_hashes(hashes: np.ndarray, size: int) -> np.ndarray:
@@ -41,10 +96,7 @@ def window_hashes(hashes: np.ndarray, size: int) -> np.ndarray:
     for i in range(1, size):
         total *= _STEP
         total += hashes[i : i + count]
-    total ^= total >> np.uint64(32)
-    total *= _MIX
-    total ^= total >> np.uint64(29)
-    return total
+    return _mixed(total)
 
 
 def covered(starts: np.ndarray, size: int, n_words: int) -> np.ndarray:
