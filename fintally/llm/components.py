@@ -32,7 +32,7 @@ def connected_components(links: DataFrame) -> DataFrame:
     Each round is written to the shared folder; the number of rounds grows with the logarithm
     of the longest chain.  Links of a node to itself, or with a null, count for nothing.
     """
-    edges = links.filter("a != b").select(F.greatest("a", "b").alias("u"), F.least("a", "b").alias("v")).distinct()
+    edges = stored(links.filter("a != b").select(F.greatest("a", "b").alias("u"), F.least("a", "b").alias("v")).distinct(), "components")
     before = None
     while True:
         edges = stored(_small_star(_large_star(edges)).distinct(), "components")

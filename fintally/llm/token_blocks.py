@@ -20,9 +20,11 @@ blocks         n ids, payload (uint32 words), checkpoints (each uint64 place, 1,
 from __future__ import annotations
 
 import re
+import struct
 import zlib
 from collections.abc import Iterator
 from functools import lru_cache
+from itertools import islice
 
 import numpy as np
 import pandas as pd
@@ -44,14 +46,20 @@ _WORD = np.uint64(32)
 _MAX_KEPT_WORDS = 500_000
 
 
+def _packed(ids: list[int]) -> bytes:
+    return struct.pack(f"<{len(ids)}I", *ids)
+
+
 class WordEncoder(dict):
     """The ids of each distinct blank-free word, as little-endian uint32, encoded once per worker.
 
     Joined, they are the ids of the whole text, for a tokenizer that drops white space.  Words go
-    through the tokenizer's own normalizer, splitter and model; plain letters need only the last.
+    through the tokenizer's own normalizer, splitter and model.  Most words are Latin letters,
+    whose spelling for the model is looked up letter by letter, so they need only the last.
     """
 
-    _PLAIN = re.compile(r"([a-z]+)([.,]?)")
+    _LATIN = "a-zA-Z\u00c0-\u00d6\u00d8-\u00f6\u00f8-\u00ff"
+    _PLAIN = re.compile(f"([{_LATIN}]+)([.,]?)")
 
     def __init__(self, definition: str):
         from tokenizers import Tokenizer
@@ -62,21 +70,25 @@ class WordEncoder(dict):
         self.pieces: dict[str, bytes] = {}
         self.by_word = self._whole("ab\n c. ") == self._whole("ab") + self._whole("c.")
         cut = lambda s: [p for p, _ in self.tokenizer.pre_tokenizer.pre_tokenize_str(self.tokenizer.normalizer.normalize_str(s))]
-        self.plain = self.by_word and cut("Abxyz.") == ["abxyz", "."]
+        letters = [chr(c) for c in range(0x100) if re.match(f"[{self._LATIN}]", chr(c))]
+        self.spelling = str.maketrans({c: "".join(cut(c)) for c in letters})
+        self.folds = self.spelling[ord("Q")] == "q"
+        together = "".join(letters)
+        self.plain = self.by_word and cut(together + ".") == [together.translate(self.spelling), "."]
 
     def _whole(self, text: str) -> bytes:
-        return np.array(self.tokenizer.encode(text, add_special_tokens=False).ids, "<u4").tobytes()
+        return _packed(self.tokenizer.encode(text, add_special_tokens=False).ids)
 
     def _piece(self, piece: str) -> bytes:
         found = self.pieces.get(piece)
         if found is None:
-            found = self.pieces[piece] = np.array([t.id for t in self.tokenizer.model.tokenize(piece)], "<u4").tobytes()
+            found = self.pieces[piece] = _packed([t.id for t in self.tokenizer.model.tokenize(piece)])
         return found
 
     def __missing__(self, word: bytes) -> bytes:
         text = word.decode("utf-8", "replace")
         if self.plain and (m := self._PLAIN.fullmatch(text)):
-            ids = self._piece(m[1]) + (self._piece(m[2]) if m[2] else b"")
+            ids = self._piece(m[1].translate(self.spelling)) + (self._piece(m[2]) if m[2] else b"")
         elif any(s in text for s in self.special):
             ids = self._whole(text)
         else:
@@ -93,10 +105,12 @@ class WordEncoder(dict):
         if not self.by_word:
             return self._whole(text) + end
         if len(self) > _MAX_KEPT_WORDS:
-            self.clear()
-            self.pieces.clear()
+            for known in (self, self.pieces):  # frequent words came first
+                first = list(islice(known.items(), _MAX_KEPT_WORDS // 4))
+                known.clear()
+                known.update(first)
         raw = text.encode("utf-8", "replace")
-        if self.plain and b"<" not in raw:  # upper-case spellings of special tokens are no special tokens
+        if self.folds and b"<" not in raw:  # upper-case spellings of special tokens are no special tokens
             raw = raw.lower()
         return b"".join(map(self.__getitem__, raw.split())) + end
 
