@@ -26,7 +26,7 @@ from pyspark.sql import functions as F
 
 from fintally.llm.components import connected_components
 from fintally.llm.storage import KeyFilter, key_filter, stored
-from fintally.llm.words import distinct, hashed, window_hashes
+from fintally.llm.words import distinct, hashed, occurring, window_hashes
 
 SHINGLE_WORDS = 5
 #: Frequent shingles that are sent to every task (16 bytes each); the order of prefixes depends
@@ -84,9 +84,10 @@ def _per_batch_counts(docs: DataFrame, prefixes: Prefixes | None) -> DataFrame:
                 if len(s):
                     sets[_set_id(s)] = prefixes.cut(s)[0] if prefixes else s
             if sets:
-                keys, n = np.unique(np.concatenate(list(sets.values())), return_counts=True)
-                kept = n >= (1 if prefixes else 3)
-                yield pd.DataFrame({"shingle": keys[kept].view(np.int64), "n": n[kept]})
+                keys = np.concatenate(list(sets.values()))
+                sets.clear()
+                keys, n = occurring(keys, 1 if prefixes else 3)
+                yield pd.DataFrame({"shingle": keys.view(np.int64), "n": n})
 
     return docs.select("text").mapInPandas(counted, "shingle long, n long").groupBy("shingle").agg(F.sum("n").alias("n"))
 

@@ -97,6 +97,13 @@ class WordEncoder(dict):
         self[word] = ids
         return ids
 
+    def trim(self) -> None:
+        """Forget all but the words that came first, which are the frequent ones."""
+        for known in (self, self.pieces):
+            first = list(islice(known.items(), _MAX_KEPT_WORDS // 4))
+            known.clear()
+            known.update(first)
+
     def encode(self, text: str | None) -> bytes:
         """The ids of a whole text and the end id; a null text is an empty one."""
         end = np.array([END_ID], "<u4").tobytes()
@@ -105,10 +112,7 @@ class WordEncoder(dict):
         if not self.by_word:
             return self._whole(text) + end
         if len(self) > _MAX_KEPT_WORDS:
-            for known in (self, self.pieces):  # frequent words came first
-                first = list(islice(known.items(), _MAX_KEPT_WORDS // 4))
-                known.clear()
-                known.update(first)
+            self.trim()
         raw = text.encode("utf-8", "replace")
         if self.folds and b"<" not in raw:  # upper-case spellings of special tokens are no special tokens
             raw = raw.lower()
@@ -232,6 +236,7 @@ def write_tokens(docs: DataFrame, tokenizer_file: str, path: str) -> None:
                     ids, texts, size, begin = [], [], 0, begin + size
         if texts:
             yield pd.DataFrame([_segment(part, begin, ids, texts)])
+        encoder.trim()  # the worker lives on, and may do other work next
 
     ordered = docs.select("doc_id", "text").repartitionByRange("doc_id").sortWithinPartitions("doc_id", "text")
     ordered.mapInPandas(encoded, SCHEMA).write.parquet(path)

@@ -87,6 +87,13 @@ def distinct(values: np.ndarray) -> np.ndarray:
     return values[np.r_[True, values[1:] != values[:-1]]] if len(values) else values
 
 
+def occurring(values: np.ndarray, least: int) -> tuple[np.ndarray, np.ndarray]:
+    """The distinct values that occur at least so often, and how often; sorts ``values`` in place."""
+    values.sort()
+    often = distinct(values[least - 1 :][values[least - 1 :] == values[: len(values) - least + 1]])
+    return often, np.searchsorted(values, often, "right") - np.searchsorted(values, often, "left")
+
+
 def window_hashes(hashes: np.ndarray, size: int) -> np.ndarray:
     """One hash for every ``size`` consecutive words; none if there are fewer words."""
     count = len(hashes) - size + 1
