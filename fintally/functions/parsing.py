@@ -3,7 +3,7 @@
 Source systems deliver some ids, amounts and times as text, with junk mixed in
 (``''``, ``N/A``, ``31/12/2025``, ``2025-02-30 10:00:00``, ``123.0``, ``NaN``).
 Each parser accepts exactly one documented shape, checked with a regular expression
-first, and yields NULL for everything else, so no input row is ever dropped or
+up to the true end of the text (a trailing line break is junk too), and yields NULL for everything else, so no input row is ever dropped or
 raises.  All of them are built-in Spark expressions and stay inside whole-stage
 codegen.
 """
@@ -15,11 +15,11 @@ from pyspark.sql import functions as F
 
 from fintally.functions._util import as_col
 
-_DIGITS = r"^[0-9]+$"
-_DECIMAL = r"^-?[0-9]+(\.[0-9]+)?$"
-_PLAIN_TS = r"^[0-9]{4}-[0-9]{2}-[0-9]{2} [0-9]{2}:[0-9]{2}:[0-9]{2}$"
-_ISO_TS = r"^[0-9]{4}-[0-9]{2}-[0-9]{2}T[0-9]{2}:[0-9]{2}:[0-9]{2}(\.[0-9]+)?Z$"
-_ISO_DATE = r"^[0-9]{4}-[0-9]{2}-[0-9]{2}$"
+_DIGITS = r"^[0-9]+\z"
+_DECIMAL = r"^-?[0-9]+(\.[0-9]+)?\z"
+_PLAIN_TS = r"^[0-9]{4}-[0-9]{2}-[0-9]{2} [0-9]{2}:[0-9]{2}:[0-9]{2}\z"
+_ISO_TS = r"^[0-9]{4}-[0-9]{2}-[0-9]{2}T[0-9]{2}:[0-9]{2}:[0-9]{2}(\.[0-9]+)?Z\z"
+_ISO_DATE = r"^[0-9]{4}-[0-9]{2}-[0-9]{2}\z"
 
 
 def parse_text_id(c) -> Column:
@@ -46,7 +46,7 @@ def parse_text_ts(c) -> Column:
         F.regexp_replace(F.substring(c, 1, 19), "T", " "), F.lit("yyyy-MM-dd HH:mm:ss")
     )
     # Fraction digits after the seconds, right-padded to microseconds.
-    frac = F.rpad(F.regexp_extract(c, r"\.([0-9]+)Z$", 1), 6, "0").substr(1, 6)
+    frac = F.rpad(F.regexp_extract(c, r"\.([0-9]+)Z\z", 1), 6, "0").substr(1, 6)
     with_frac = F.timestamp_micros(F.unix_micros(whole) + frac.try_cast("bigint"))
     return F.when(c.rlike(_PLAIN_TS), whole).when(c.rlike(_ISO_TS), with_frac)
 

@@ -286,3 +286,17 @@ def approx_card_amount_quantiles_by_processor(
         c("q")[2].alias("p99_usd"),
     )
 
+
+
+def activation_conversion(funnel: DataFrame) -> DataFrame:
+    """Stages reached per (cohort month, signup source); each stage counts by itself, NULL as not reached."""
+    passed = [f"passed_{s}" for s in ("personal_details", "company_details", "legal_details")]
+    return funnel.groupBy("cohort_month", "signup_source").agg(
+        F.count(F.lit(1)).alias("orgs"),
+        *[F.count_if(F.col(p) == 1).alias(f"{p}_orgs") for p in passed],
+        F.count_if("had_legal_details_retry").alias("legal_details_retry_orgs"),
+        F.count_if(F.col("passed_industry") == 1).alias("passed_industry_orgs"),
+        F.count_if("added_payment_method").alias("payment_method_orgs"),
+        F.count_if("completed_first_payment").alias("first_payment_orgs"),
+        (F.count_if("completed_first_payment") / F.count(F.lit(1))).alias("activation_rate"),
+    )

@@ -3,8 +3,10 @@
 A snapshot is labeled 1 when its organization churned within ``horizon_days``
 after the snapshot date.  Only snapshots whose whole horizon lies inside the
 observed period are used for training (the label of a recent snapshot is not yet
-known), and snapshots taken after the churn are dropped.  The model is a Spark ML
-pipeline (feature assembly, scaling, class-balanced logistic regression), trained
+known), and snapshots taken after the churn are dropped, as are churned
+organizations without a churn time, whose label nobody knows.  Churn is rare and
+classes are not reweighted, so that a probability means what it says.  The model is a Spark ML
+pipeline (feature assembly, scaling, logistic regression), trained
 with distributed gradient aggregation over all labeled snapshots; current customers
 are scored on their latest snapshot.
 """
@@ -51,8 +53,9 @@ def labeled_snapshots(stg_health: DataFrame, stg_orgs: DataFrame, horizon_days:
         ["health_score_id"]
     )
     last_seen = snaps.agg(F.max("score_date").alias("last_seen"))
-    orgs = stg_orgs.select("org_id", "account_status", F.to_date("churned_at").alias("churn_date"))
-    churned = (c("account_status") == "churned") & c("churn_date").isNotNull()
+    customers = stg_orgs.where(c("is_customer_org"))
+    orgs = customers.select("org_id", "account_status", F.to_date("churned_at").alias("churn_date"))
+    churned = F.coalesce(c("account_status") == "churned", F.lit(False))
     days_to_churn = F.datediff(c("churn_date"), c("score_date"))
     joined = (
         snapshot_features(snaps)
@@ -67,24 +70,19 @@ def labeled_snapshots(stg_health: DataFrame, stg_orgs: DataFrame, horizon_days:
 
 
 def train_churn_model(labeled: DataFrame, max_iter: int = 25) -> PipelineModel:
-    """Fit the scaled, class-balanced logistic regression on labeled snapshots."""
+    """Fit the scaled logistic regression on labeled snapshots."""
     names = feature_names(labeled)
-    rate = labeled.agg(F.avg("label").alias("rate")).first()["rate"] or 0.0
-    # Weight the rare class up so both classes carry equal total weight.
-    pos_w = 0.5 / rate if rate > 0 else 1.0
-    neg_w = 0.5 / (1.0 - rate) if rate < 1 else 1.0
-    # Training makes one pass per iteration: checkpoint the weighted rows once (to the
+    # Training makes one pass per iteration: checkpoint the rows once (to the
     # shared checkpoint folder) so that each pass reads them instead of recomputing joins.
-    weighted = labeled.withColumn("weight", F.when(c("label") == 1.0, pos_w).otherwise(neg_w)).checkpoint()
+    rows = labeled.checkpoint()
     pipeline = MLPipeline(
         stages=[
             VectorAssembler(inputCols=names, outputCol="raw_features"),
             StandardScaler(inputCol="raw_features", outputCol="features", withMean=True, withStd=True),
-            LogisticRegression(featuresCol="features", labelCol="label", weightCol="weight",
-                               maxIter=max_iter, regParam=0.01),
+            LogisticRegression(featuresCol="features", labelCol="label", maxIter=max_iter, regParam=0.001),
         ]
     )
-    return pipeline.fit(weighted)
+    return pipeline.fit(rows)
 
 
 def score(model: PipelineModel, features: DataFrame) -> DataFrame:

@@ -61,14 +61,22 @@ def org_summary(
         c("sector").alias("industry_sector"),
         c("typical_chargeback_rate").alias("industry_typical_cb_rate"),
     )
-    sub = blocks.latest_subscription(stg_subs).select(
+    subs = stg_subs.select(
+        "org_id", "subscription_id", "status", "started_at", "mrr_usd", "arr_usd", "is_migrated", "is_grandfathered"
+    )
+    sub = blocks.latest_subscription(subs).select(
         "org_id",
         c("mrr_usd").alias("sub_mrr_usd"),
         c("arr_usd").alias("sub_arr_usd"),
         c("is_migrated").alias("is_migrated_plan"),
         "is_grandfathered",
     )
-    health = blocks.latest_health(stg_health).select(
+    snapshots = stg_health.select(
+        "org_id", "health_score_id", "score_date", "health_score", "health_band", "churn_risk_score",
+        "primary_risk_signal", "login_count_30d", "payments_count_30d", "payment_volume_30d_usd",
+        "is_sleeping", "is_high_churn_risk", "shows_login_decline",
+    )
+    health = blocks.latest_health(snapshots).select(
         "org_id",
         c("score_date").alias("health_score_date"),
         "health_score",

@@ -53,6 +53,7 @@ def stage_organizations(orgs: DataFrame, params: Params) -> DataFrame:
         "default_currency_code",
         "nps_score_latest",
         "churn_reason",
+        "internal_notes",
         created.alias("org_created_at"),
         parse_text_ts("activated_at").alias("activated_at"),
         parse_text_ts("trial_ended_at").alias("trial_ended_at"),
@@ -78,6 +79,9 @@ def stage_payments(payments: DataFrame) -> DataFrame:
         c("organization_id").alias("org_id"),
         "counterparty_id",
         "payment_method_id",
+        "delivery_method_id",
+        parse_text_id("created_by_user_id").alias("created_by_user_id"),
+        parse_text_id("approved_by_user_id").alias("approved_by_user_id"),
         parse_text_id("processor_id").alias("processor_id"),
         parse_text_id("sanctions_screening_id").alias("sanctions_screening_id"),
         "direction",
@@ -87,11 +91,13 @@ def stage_payments(payments: DataFrame) -> DataFrame:
         "amount_usd",
         "platform_fee_amount",
         third_party.alias("third_party_fee_amount"),
+        "memo",
         "risk_review_required",
         "risk_decision",
         initiated.alias("initiated_at"),
         completed.alias("completed_at"),
         parse_text_ts("failed_at").alias("failed_at"),
+        parse_text_ts("scheduled_for").alias("scheduled_for"),
         (c("platform_fee_amount") - F.coalesce(third_party, F.lit(0.0))).alias("gross_profit_usd"),
         _eq("status", "completed").alias("is_completed"),
         c("status").isin("failed", "returned").alias("is_failed"),
@@ -114,6 +120,9 @@ def stage_card_transactions(txns: DataFrame) -> DataFrame:
         c("id").alias("card_transaction_id"),
         c("organization_id").alias("org_id"),
         parse_text_id("payment_id").alias("payment_id"),
+        parse_text_id("invoice_id").alias("invoice_id"),
+        parse_text_id("counterparty_id").alias("counterparty_id"),
+        parse_text_id("parent_transaction_id").alias("parent_transaction_id"),
         "mcc_id",
         "processor_id",
         "transaction_type",
@@ -122,6 +131,7 @@ def stage_card_transactions(txns: DataFrame) -> DataFrame:
         "amount",
         "amount_usd",
         "card_brand",
+        "card_last4",
         "card_country",
         "card_funding_type",
         "interchange_amount",
@@ -129,6 +139,10 @@ def stage_card_transactions(txns: DataFrame) -> DataFrame:
         "platform_fee_amount",
         "net_settlement_amount",
         "risk_score",
+        "risk_decision",
+        "three_ds_status",
+        "avs_result",
+        "cvv_result",
         created.alias("created_at"),
         parse_text_ts("settled_at").alias("settled_at"),
         _eq("transaction_type", "sale").alias("is_sale"),
@@ -150,6 +164,7 @@ def stage_chargebacks(chargebacks: DataFrame) -> DataFrame:
         "card_transaction_id",
         c("organization_id").alias("org_id"),
         parse_text_id("dispute_case_id").alias("dispute_case_id"),
+        "counterparty_id",
         "reason_code",
         "reason_category",
         "status",
@@ -159,6 +174,8 @@ def stage_chargebacks(chargebacks: DataFrame) -> DataFrame:
         "won_amount",
         "lost_amount",
         received.alias("received_at"),
+        parse_text_ts("respond_by").alias("respond_by"),
+        parse_text_ts("responded_at").alias("responded_at"),
         parse_text_ts("resolved_at").alias("resolved_at"),
         _eq("status", "won").alias("merchant_won"),
         c("status").isin("lost", "accepted").alias("merchant_lost"),
@@ -185,6 +202,9 @@ def stage_subscriptions(subs: DataFrame) -> DataFrame:
         "custom_pricing_json",
         started.alias("started_at"),
         parse_text_ts("canceled_at").alias("canceled_at"),
+        parse_text_ts("converted_to_paid_at").alias("converted_to_paid_at"),
+        parse_text_ts("trial_started_at").alias("trial_started_at"),
+        parse_text_ts("trial_ended_at").alias("trial_ended_at"),
         _eq("status", "active").alias("is_active"),
         _eq("status", "canceled").alias("is_canceled"),
         # Presence of the raw text, so an empty id still marks a migration.
@@ -210,6 +230,7 @@ def stage_health_scores(scores: DataFrame, params: Params) -> DataFrame:
         "payments_count_30d",
         "payment_volume_30d_usd",
         "support_ticket_count_30d",
+        "nps_latest",
         "days_since_last_payment",
         "days_since_last_login",
         _eq("health_band", "red").alias("is_red_band"),
@@ -227,8 +248,11 @@ def stage_support_tickets(tickets: DataFrame, params: Params) -> DataFrame:
     return tickets.select(
         c("id").alias("ticket_id"),
         c("organization_id").alias("org_id"),
+        parse_text_id("created_by_user_id").alias("created_by_user_id"),
+        parse_text_id("assigned_user_id").alias("assigned_user_id"),
         parse_text_id("linked_release_id").alias("linked_release_id"),
         "channel",
+        "subject",
         "category",
         "sub_category",
         "feature_area",
@@ -236,12 +260,16 @@ def stage_support_tickets(tickets: DataFrame, params: Params) -> DataFrame:
         "status",
         "sentiment",
         "csat_score",
+        "message_count",
+        "reopened_count",
         "escalated",
         "sla_breached",
         "time_to_first_response_seconds",
         "time_to_resolution_seconds",
         created.alias("created_at"),
+        parse_text_ts("first_response_at").alias("first_response_at"),
         parse_text_ts("resolved_at").alias("resolved_at"),
+        parse_text_ts("closed_at").alias("closed_at"),
         c("status").isin("resolved", "closed").alias("is_resolved"),
         _eq("sentiment", "negative").alias("is_negative"),
         (created.between(start, end) & _eq("feature_area", params.spike_feature)).alias(

@@ -9,6 +9,8 @@ readers see.  Staging jobs publish a temporary view.
 
 from __future__ import annotations
 
+from functools import reduce
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -24,7 +26,7 @@ c = F.col
 def _written(spark: SparkSession, df: DataFrame, job: str, partition_by: str | None, sort_by) -> DataFrame:
     path = new_run_dir(spark, job)
     write_table(df, path, partition_by=partition_by, sort_by=sort_by)
-    return spark.read.parquet(path).select(*df.columns)
+    return spark.read.schema(df.schema).parquet(path).select(*df.columns)
 
 
 # ---------------------------------------------------------------- staging views
@@ -271,12 +273,30 @@ def metrics_support(spark: SparkSession, root: str) -> DataFrame:
 
 
 def metric_rollup(spark: SparkSession, root: str) -> DataFrame:
-    """Example of the generic metric query: organization count and MRR by plan tier per quarter."""
+    """Every declared metric of every mart per quarter, overall and by each declared dimension."""
     p = Pipeline(spark, root)
-    return metrics.metric_rollup(
-        p.org_summary, "org_summary", ["org_count", "total_mrr", "avg_health_score"],
-        by=["plan_tier"], grain="quarter",
-    )
+    parts = [metrics.all_metrics(getattr(p, name), name, grain="quarter") for name in metrics.SEMANTIC_MODELS]
+    return reduce(DataFrame.unionByName, parts)
+
+
+def activation_funnel(spark: SparkSession, root: str) -> DataFrame:
+    """Per mature customer organization: KYC outcomes, first payment method and first outbound payment."""
+    return Pipeline(spark, root).activation_funnel
+
+
+def staged_kyc_steps(spark: SparkSession, root: str) -> DataFrame:
+    """KYC and KYB check steps with pass and fail flags and the documented step order."""
+    return publish_view(Pipeline(spark, root).stg_kyc_steps, "stg_kyc_check_steps")
+
+
+def kyc_step_outcomes(spark: SparkSession, root: str) -> DataFrame:
+    """Per organization: KYC steps ever passed, legal-details failure reason and attempts."""
+    return Pipeline(spark, root).kyc_step_outcomes
+
+
+def activation_conversion_by_cohort(spark: SparkSession, root: str) -> DataFrame:
+    """How many organizations of each monthly cohort and signup source reach each activation stage."""
+    return analytics.activation_conversion(Pipeline(spark, root).activation_funnel)
 
 
 def mrr_by_plan_tier_month(spark: SparkSession, root: str) -> DataFrame:
@@ -373,7 +393,17 @@ def assert_campaign_churn_elevated(spark: SparkSession, root: str) -> DataFrame:
 def check_report(spark: SparkSession, root: str) -> DataFrame:
     """Every declared check on raw tables, staging views and marts, with severity and status."""
     p = Pipeline(spark, root)
-    return quality.check_report(all_checked_tables(p), evaluate_on=quality.STAGED_FROM_RAW)
+    tables = all_checked_tables(p)
+    return quality.check_report(tables, evaluate_on=quality.STAGED_FROM_RAW, assertions=business_assertions(p, tables))
+
+
+def business_assertions(p: Pipeline, tables: dict[str, DataFrame]) -> dict[str, tuple[str, DataFrame]]:
+    """Both business assertions, by name, with the mart that each is about."""
+    churn, rates = "campaign_cohort_churn", "chargeback_rate_by_industry_month"
+    return {
+        "campaign_churn_elevated": (churn, quality.assert_campaign_churn_elevated(tables[churn], p.params)),
+        "chargeback_rate_ramp": (rates, quality.assert_chargeback_rate_ramp(tables[rates], p.params)),
+    }
 
 
 def all_checked_tables(p: Pipeline, stored: dict[str, DataFrame] | None = None) -> dict[str, DataFrame]:
@@ -387,6 +417,8 @@ def all_checked_tables(p: Pipeline, stored: dict[str, DataFrame] | None = None)
             "stg_chargebacks": p.stg_chargebacks,
             "stg_support_tickets": p.stg_support_tickets,
             "stg_customer_health_scores": p.stg_health_scores,
+            "stg_kyc_check_steps": p.stg_kyc_steps,
+            "stg_marketing_campaigns": p.stg_campaigns,
         }
     )
     tables.update(
@@ -396,6 +428,7 @@ def all_checked_tables(p: Pipeline, stored: dict[str, DataFrame] | None = None)
             "campaign_cohort_churn": p.campaign_cohort_churn,
             "chargeback_rate_by_industry_month": p.chargeback_rate_by_industry_month,
             "card_interchange_by_processor_month": p.card_interchange_by_processor_month,
+            "activation_funnel": p.activation_funnel,
         }
     )
     return tables

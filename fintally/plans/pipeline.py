@@ -112,6 +112,20 @@ class Pipeline:
     def support_tickets_by_feature_week(self) -> DataFrame:
         return marts.support_tickets_by_feature_week(self.stg_support_tickets, self.params)
 
+    @cached_property
+    def stg_kyc_steps(self) -> DataFrame:
+        return staging.stage_kyc_steps(self.src["kyc_kyb_check_steps"])
+
+    @cached_property
+    def kyc_step_outcomes(self) -> DataFrame:
+        return blocks.kyc_step_outcomes(self.src["kyc_kyb_checks"], self.stg_kyc_steps)
+
+    @cached_property
+    def activation_funnel(self) -> DataFrame:
+        return marts.activation_funnel(
+            self.org_summary, self.kyc_step_outcomes, self.first_payment_method, self.first_outbound_payment, self.params
+        )
+
     @cached_property
     def first_payment_method(self) -> DataFrame:
         return blocks.first_payment_method(blocks.payment_method_first_use(self.src["payments"]))

@@ -9,19 +9,14 @@ same and makes a changed upstream type fail loudly at the scan.
 from __future__ import annotations
 
 
-
-def _schema(ddl: str) -> str:
-    # DDL text; Spark parses it when a reader is built, so no session is needed at import.
-    return ddl
-
-
+# DDL text; Spark parses it when a reader is built, so no session is needed at import.
 SOURCE_SCHEMAS: dict[str, str] = {
-    "industries": _schema("id bigint, name string, sector string, typical_chargeback_rate double"),
-    "plans": _schema("id bigint, tier string, base_price_usd double, included_payments_count bigint"),
-    "partnerships": _schema("id bigint, name string, partner_short_code string, partnership_type string"),
-    "processors": _schema("id bigint, name string, processor_type string"),
-    "mcc_codes": _schema("id bigint, category string, risk_band string"),
-    "organizations": _schema(
+    "industries": "id bigint, name string, sector string, typical_chargeback_rate double",
+    "plans": "id bigint, tier string, base_price_usd double, included_payments_count bigint",
+    "partnerships": "id bigint, name string, partner_short_code string, partnership_type string",
+    "processors": "id bigint, name string, processor_type string",
+    "mcc_codes": "id bigint, category string, risk_band string",
+    "organizations": (
         "id bigint, legal_name string, display_name string, partner_id bigint, "
         "current_plan_id bigint, industry_id bigint, country_id bigint, account_status string, "
         "signup_source string, signup_campaign_id bigint, city string, state_or_region string, "
@@ -29,7 +24,7 @@ SOURCE_SCHEMAS: dict[str, str] = {
         "internal_notes string, created_at timestamp, activated_at string, trial_ended_at string, "
         "churned_at string, deleted_at string"
     ),
-    "card_transactions": _schema(
+    "card_transactions": (
         "id bigint, organization_id bigint, payment_id string, invoice_id string, "
         "counterparty_id string, mcc_id bigint, processor_id bigint, parent_transaction_id string, "
         "transaction_type string, outcome string, currency_code string, amount double, "
@@ -39,14 +34,14 @@ SOURCE_SCHEMAS: dict[str, str] = {
         "risk_decision string, three_ds_status string, avs_result string, cvv_result string, "
         "created_at string, settled_at string"
     ),
-    "chargebacks": _schema(
+    "chargebacks": (
         "id bigint, card_transaction_id bigint, organization_id bigint, counterparty_id string, "
         "dispute_case_id string, reason_code string, reason_category string, status string, "
         "network string, dispute_amount double, currency_code string, won_amount double, "
         "lost_amount double, received_at string, respond_by string, responded_at string, "
         "resolved_at string"
     ),
-    "payments": _schema(
+    "payments": (
         "id bigint, organization_id bigint, counterparty_id bigint, payment_method_id bigint, "
         "delivery_method_id bigint, processor_id string, created_by_user_id string, "
         "approved_by_user_id string, sanctions_screening_id string, direction string, "
@@ -55,21 +50,21 @@ SOURCE_SCHEMAS: dict[str, str] = {
         "risk_review_required boolean, risk_decision string, initiated_at timestamp, "
         "completed_at string, failed_at string, scheduled_for string"
     ),
-    "subscriptions": _schema(
+    "subscriptions": (
         "id bigint, organization_id bigint, plan_id bigint, upgraded_from_subscription_id string, "
         "status string, mrr_usd double, arr_usd double, discount_percent double, "
         "auto_renew boolean, renewal_count bigint, cancel_reason string, "
         "custom_pricing_json string, started_at string, canceled_at string, "
         "converted_to_paid_at string, trial_started_at string, trial_ended_at string"
     ),
-    "customer_health_scores": _schema(
+    "customer_health_scores": (
         "id bigint, organization_id bigint, score_date string, health_score double, "
         "health_band string, churn_risk_score double, primary_risk_signal string, "
         "login_count_7d bigint, login_count_30d bigint, payments_count_30d bigint, "
         "payment_volume_30d_usd double, support_ticket_count_30d bigint, nps_latest bigint, "
         "days_since_last_payment bigint, days_since_last_login bigint"
     ),
-    "support_tickets": _schema(
+    "support_tickets": (
         "id bigint, organization_id bigint, created_by_user_id string, assigned_user_id string, "
         "linked_release_id string, channel string, subject string, category string, "
         "sub_category string, feature_area string, priority string, status string, "
@@ -78,6 +73,13 @@ SOURCE_SCHEMAS: dict[str, str] = {
         "time_to_resolution_seconds bigint, sla_breached boolean, created_at string, "
         "first_response_at string, resolved_at string, closed_at string"
     ),
+    "kyc_kyb_checks": (
+        "id bigint, organization_id bigint, check_type string, status string, started_at string, completed_at string"
+    ),
+    "kyc_kyb_check_steps": (
+        "id bigint, kyc_kyb_check_id bigint, user_id string, step_number bigint, step_name string, "
+        "status string, failure_reason string, duration_seconds bigint, started_at string, completed_at string"
+    ),
 }
 
 # Small reference tables whose size does not grow with the business.

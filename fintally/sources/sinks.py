@@ -26,8 +26,9 @@ def write_table(
 ) -> None:
     """Replace the whole table at ``path``.
 
-    With ``partition_by`` the rows are hash-partitioned by the partition column so
-    each date partition is written by one task as one file, sorted by ``sort_by``.
+    With ``partition_by`` the rows are range-partitioned by that column and then by
+    ``sort_by``: small months share a task, a large one is split over several, and each
+    file is sorted by ``sort_by``.
     Without it, rows are range-partitioned by ``sort_by`` so files hold disjoint
     key ranges.
     """
@@ -36,7 +37,7 @@ def write_table(
         # An explicit count keeps adaptive execution from folding the shuffle into one
         # task that would then write every date folder in turn.
         tasks = int(df.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-        out = out.repartition(tasks, partition_by).sortWithinPartitions(partition_by, *sort_by)
+        out = out.repartitionByRange(tasks, partition_by, *sort_by).sortWithinPartitions(partition_by, *sort_by)
         writer = out.write.mode("overwrite").partitionBy(partition_by)
     else:
         if sort_by:

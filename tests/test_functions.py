@@ -88,3 +88,9 @@ def test_surrogate_key_marks_null(spark):
 
     assert keys[0] == hashlib.md5(b"a-_dbt_utils_surrogate_key_null_").hexdigest()
     assert keys[1] == hashlib.md5(b"a-").hexdigest()
+
+
+def test_parsers_reject_a_trailing_line_break(spark):
+    row = spark.createDataFrame([("123\n", "1.5\n", "2025-03-04 05:06:07\n", "2025-03-04T05:06:07.5Z\n", "2025-03-04\n")], "a string, b string, t string, z string, d string")
+    got = row.select(parse_text_id("a"), parse_decimal_text("b"), parse_text_ts("t"), parse_text_ts("z"), parse_iso_date("d")).first()
+    assert list(got) == [None] * 5

@@ -9,11 +9,11 @@ import os
 import pytest
 from pyspark.sql import functions as F
 
-from fintally.operators import analytics, churn_model
+from fintally.operators import analytics, blocks, churn_model, metrics, quality
 from fintally.plans import jobs
 from fintally.plans.daily_build import build_all
 from fintally.plans.pipeline import Pipeline
-from fintally.sources import read_source
+from fintally.sources import read_source, write_table
 
 
 def _plan(df) -> str:
@@ -64,9 +64,9 @@ def test_filters_and_columns_reach_the_scan(spark, sf001):
     assert "net_settlement_amount" not in plan and "card_brand" not in plan
 
 
-def test_latest_row_per_key_plans_as_group_limit(spark, sf001):
-    p = Pipeline(spark, sf001)
-    assert "WindowGroupLimit" in _plan(p.org_summary)
+def test_latest_row_per_key_is_reduced_before_the_shuffle(spark, sf001):
+    plan = _plan(blocks.latest_health(Pipeline(spark, sf001).stg_health_scores))
+    assert "partial_max(struct(score_date" in plan and "Window" not in plan
 
 
 def test_nightly_build_writes_partitioned_marts(spark, sf001):
@@ -78,7 +78,9 @@ def test_nightly_build_writes_partitioned_marts(spark, sf001):
     assert report.where("status = 'fail'").where("`table` = 'org_summary' AND `check` = 'unique'").count() == 0
     months = glob.glob(os.path.join(out, "chargeback_rate_by_industry_month", "txn_month=*"))
     assert len(months) > 10
-    assert len(glob.glob(os.path.join(months[0], "*.parquet"))) == 1
+    # Ranges of months: besides a file for each, only as many more as there are borders of tasks.
+    tasks = int(spark.conf.get("spark.sql.shuffle.partitions"))
+    assert sum(len(glob.glob(os.path.join(m, "*.parquet"))) for m in months) < len(months) + tasks
     stored = spark.read.parquet(os.path.join(out, "org_summary"))
     assert stored.count() == Pipeline(spark, sf001).org_summary.count()
     assert spark.read.parquet(os.path.join(out, "time_spine")).count() == 5479
@@ -176,6 +178,8 @@ def test_churn_model_learns_planted_signal_on_held_out_organizations(spark):
         model.transform(test)
     )
     assert auc > 0.85
+    means = churn_model.score(model, test).agg(F.avg("churn_probability").alias("p"), F.avg("label").alias("y")).first()
+    assert abs(means.p - means.y) < 0.05
 
 
 def test_churn_model_scores_current_customers(spark, sf001):
@@ -204,3 +208,37 @@ def test_check_report_same_whether_raw_checks_share_the_staging_pass(spark, odd)
     shared = quality.check_report(tables, evaluate_on=quality.STAGED_FROM_RAW).collect()
     assert sorted(map(tuple, separate)) == sorted(map(tuple, shared))
     assert any(r.status != "pass" for r in shared)
+
+
+def test_check_report_has_every_declared_check_and_assertion(spark, sf001):
+    report = {(r["table"], r["column"], r["check"]): r for r in jobs.check_report(spark, sf001).collect()}
+    declared = {(k.table, k.column, k.kind) for k in quality.DECLARED_CHECKS}
+    assertions = {("campaign_cohort_churn", "", "campaign_churn_elevated"), ("chargeback_rate_by_industry_month", "", "chargeback_rate_ramp")}
+    assert set(report) == declared | assertions
+    assert {k[0] for k, r in report.items() if r["status"] == "skipped"} == {"stg_sanctions_screenings"}
+
+
+def test_metric_rollup_covers_every_mart(spark, sf001):
+    rows = jobs.metric_rollup(spark, sf001).cache()
+    assert {r.mart for r in rows.select("mart").distinct().collect()} == set(metrics.SEMANTIC_MODELS)
+    totals = rows.where("metric = 'org_count'").groupBy("dimension").agg(F.sum("value").alias("n"))
+    assert {r.n for r in totals.collect()} == {float(jobs.org_summary(spark, sf001).count())}
+
+
+def test_mrr_rollup_does_not_read_health_scores(spark, sf001):
+    plan = jobs.mrr_by_plan_tier_month(spark, sf001)._jdf.queryExecution().optimizedPlan().toString()
+    assert "health_score" not in plan
+
+
+def test_empty_partitioned_mart_keeps_its_types(spark, sf001, tmp_path):
+    path = str(tmp_path / "m")
+    empty = spark.createDataFrame([], "month date, n bigint")
+    write_table(empty, path, partition_by="month", sort_by=("n",))
+    assert spark.read.schema(empty.schema).parquet(path).select("month", "n").dtypes == empty.dtypes
+
+
+def test_activation_conversion_adds_up_to_the_funnel(spark, sf001):
+    cohorts = jobs.activation_conversion_by_cohort(spark, sf001)
+    funnel = jobs.activation_funnel(spark, sf001)
+    assert cohorts.agg(F.sum("orgs")).first()[0] == funnel.count() == funnel.select("org_id").distinct().count()
+    assert cohorts.where("first_payment_orgs > orgs or activation_rate > 1").isEmpty()

@@ -258,7 +258,7 @@ def test_check_report_finds_planted_problems(spark):
         {"id": 1, "partner_id": None, "current_plan_id": 1, "account_status": "closed"},
         {"id": None, "partner_id": 1, "current_plan_id": 1, "account_status": None},
     ])
-    report = {(r.column, r.check): r for r in quality.check_report({"organizations": orgs}).collect()}
+    report = {(r.column, r.check): r for r in quality.check_report({"organizations": orgs}).where("`table` = 'organizations'").collect()}
     assert report[("id", "unique")].failures == 1 and report[("id", "unique")].status == "fail"
     assert report[("id", "not_null")].failures == 1
     assert report[("partner_id", "not_null")].failures == 1
