@@ -22,7 +22,7 @@ import xxhash
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from fintally.llm.storage import stored
+from fintally.llm.storage import small_batches, stored
 
 _BLANKS = b" \t\n\r\x0b\x0c"
 SLOTS = 4
@@ -93,6 +93,7 @@ class LineIndex:
     """The lines of a growing and shrinking set of documents (doc_id, text)."""
 
     def __init__(self, spark: SparkSession, min_chars: int = 20, min_docs: int = 3, shards: int = 64):
+        small_batches(spark)
         self.spark, self.min_chars, self.min_docs, self.shards = spark, min_chars, min_docs, shards
         self.ledger: DataFrame | None = None
         self.repeated = spark.createDataFrame([], "key binary, keeper long")

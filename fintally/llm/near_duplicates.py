@@ -25,7 +25,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from fintally.llm.components import connected_components
-from fintally.llm.storage import KeyFilter, key_filter, stored
+from fintally.llm.storage import KeyFilter, key_filter, small_batches, stored
 from fintally.llm.words import distinct, hashed, occurring, window_hashes
 
 SHINGLE_WORDS = 5
@@ -86,7 +86,7 @@ def _per_batch_counts(docs: DataFrame, prefixes: Prefixes | None) -> DataFrame:
             if sets:
                 keys = np.concatenate(list(sets.values()))
                 sets.clear()
-                keys, n = occurring(keys, 1 if prefixes else 3)
+                keys, n = occurring(keys, 1 if prefixes else 2)
                 yield pd.DataFrame({"shingle": keys.view(np.int64), "n": n})
 
     return docs.select("text").mapInPandas(counted, "shingle long, n long").groupBy("shingle").agg(F.sum("n").alias("n"))
@@ -185,6 +185,7 @@ def near_duplicate_groups(docs: DataFrame) -> DataFrame:
     Documents without words are groups of their own, also when there are several of them.
     Repeated rows belong to one group.
     """
+    small_batches(docs.sparkSession)
     members = stored(_members(docs), "shingle_sets")
     first_doc = members.filter("set_id is not null").groupBy("set_id").agg(F.min("doc_id").alias("doc_id"))
     prefixes = _frequent(docs)

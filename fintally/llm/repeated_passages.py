@@ -21,7 +21,7 @@ import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from fintally.llm.storage import KeyFilter, key_filter
+from fintally.llm.storage import KeyFilter, key_filter, small_batches
 from fintally.llm.words import covered, hashed, words_of
 
 PHRASE_WORDS = 20
@@ -78,6 +78,7 @@ def without_repeated_passages(docs: DataFrame) -> DataFrame:
     Kept words are joined by one blank.  Null and empty texts have no words and an empty kept
     text.  Rows with one doc_id are each parsed against the other documents and themselves.
     """
+    small_batches(docs.sparkSession)
     repeated = _repeated_anchors(docs)
 
     def phrases(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:

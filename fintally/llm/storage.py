@@ -12,6 +12,15 @@ from fintally.session import new_run_dir
 FILTER_BITS = 27
 
 
+#: Text that Spark hands to a Python worker at once.
+BATCH_BYTES = 6 << 20
+
+
+def small_batches(spark: SparkSession) -> None:
+    """Cut the batches for Python workers by size, so that long texts do not add up in memory."""
+    spark.conf.set("spark.sql.execution.arrow.maxBytesPerBatch", str(BATCH_BYTES))
+
+
 def stored(df: DataFrame, name: str) -> DataFrame:
     """Write ``df`` once under spark.checkpoint.dir and return a reader of it.
 

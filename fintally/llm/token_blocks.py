@@ -32,6 +32,8 @@ from pyspark import TaskContext
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from fintally.llm.storage import small_batches
+
 LANES = 1024
 BLOCK_IDS = 1 << 18
 SEGMENT_IDS = 1 << 21
@@ -238,6 +240,7 @@ def write_tokens(docs: DataFrame, tokenizer_file: str, path: str) -> None:
             yield pd.DataFrame([_segment(part, begin, ids, texts)])
         encoder.trim()  # the worker lives on, and may do other work next
 
+    small_batches(docs.sparkSession)
     ordered = docs.select("doc_id", "text").repartitionByRange("doc_id").sortWithinPartitions("doc_id", "text")
     ordered.mapInPandas(encoded, SCHEMA).write.parquet(path)
 

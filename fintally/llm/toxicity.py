@@ -19,6 +19,8 @@ import pandas as pd
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from fintally.llm.storage import small_batches
+
 #: Rows of each label that are collected to fit the model; every other step reads all rows.
 MAX_TRAINING_ROWS = 2_500
 #: A sentence without an end is scored in pieces of so many words.
@@ -29,7 +31,7 @@ _SENTENCE = re.compile(r"[^.!?\n]+")
 _WORD = re.compile(r"[^\W\d_]+")
 _BUCKETS = 1 << 18
 _PREFIXES = (4, 5, 6)
-_MAX_KEPT_WORDS = 400_000
+_MAX_KEPT_WORDS = 200_000
 
 
 def _features(word: str) -> list[int]:
@@ -172,6 +174,7 @@ def train(docs: DataFrame, labels: DataFrame, max_rows: int = MAX_TRAINING_ROWS)
     ``docs`` has doc_id and text, ``labels`` doc_id and toxic; rows with a null label are left
     out.  Without a labelled document, the model calls nothing toxic.
     """
+    small_batches(docs.sparkSession)
     picked = None
     for value in (0, 1):
         rows = labels.filter(F.col("toxic") == value).select("doc_id", F.col("toxic").cast("int").alias("toxic"))
