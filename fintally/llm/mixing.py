@@ -14,6 +14,8 @@ from dataclasses import dataclass, field
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from fintally.llm.storage import stored
+
 LEVELS = ("domain", "lang", "source")
 
 
@@ -79,8 +81,9 @@ def select_mix(sized: DataFrame, target: MixTarget | None = None) -> DataFrame:
     rows count as often as they stand there.
     """
     target = target or MixTarget()
-    sized = sized.filter("tokens > 0")
     leaves = list(LEVELS)
+    # Read several times below: count the tokens of the texts only once.
+    sized = stored(sized.select("doc_id", "tokens", *leaves).filter("tokens > 0"), "mix_supply")
     budgets = leaf_budgets(sized.groupBy(*leaves).agg(F.sum("tokens").alias("tokens")), target)
     plan = budgets.select(*leaves, F.floor(F.col("budget") / F.col("tokens")).alias("full"), F.round(F.col("budget") % F.col("tokens")).cast("long").alias("rest"))
     rows = sized.join(plan, leaves)
