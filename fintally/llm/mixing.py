@@ -86,7 +86,7 @@ def select_mix(sized: DataFrame, target: MixTarget | None = None) -> DataFrame:
     sized = stored(sized.select("doc_id", "tokens", *leaves).filter("tokens > 0"), "mix_supply")
     budgets = leaf_budgets(sized.groupBy(*leaves).agg(F.sum("tokens").alias("tokens")), target)
     plan = budgets.select(*leaves, F.floor(F.col("budget") / F.col("tokens")).alias("full"), F.round(F.col("budget") % F.col("tokens")).cast("long").alias("rest"))
-    rows = sized.join(plan, leaves)
+    rows = sized.join(stored(plan, "mix_plan"), leaves)  # one row a leaf, read by each branch below
     whole = rows.filter("full > 0").withColumn("epoch", F.explode(F.sequence(F.lit(0), F.col("full").cast("int") - 1))).withColumn("taken", F.col("tokens"))
     # The last epoch ends within the leaf: find the slice of the shuffled order where, then the document.
     part = rows.filter("rest > 0").withColumn("epoch", F.col("full").cast("int"))
