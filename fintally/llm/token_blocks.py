@@ -45,7 +45,7 @@ SCHEMA = (
 )
 _LOW = np.uint64(1 << 31)
 _WORD = np.uint64(32)
-_MAX_KEPT_WORDS = 500_000
+_MAX_KEPT_WORDS = 250_000
 
 
 def _packed(ids: list[int]) -> bytes:
@@ -102,7 +102,7 @@ class WordEncoder(dict):
     def trim(self) -> None:
         """Forget all but the words that came first, which are the frequent ones."""
         for known in (self, self.pieces):
-            first = list(islice(known.items(), _MAX_KEPT_WORDS // 4))
+            first = list(islice(known.items(), _MAX_KEPT_WORDS // 16))
             known.clear()
             known.update(first)
 

@@ -6,7 +6,7 @@ from collections.abc import Iterable, Iterator
 
 import numpy as np
 
-_GROUP_BYTES = 1 << 20
+_GROUP_BYTES = 1 << 18
 _STEP = np.uint64(0x9E3779B97F4A7C15)
 _INVERSE = np.uint64(pow(0x9E3779B97F4A7C15, -1, 1 << 64))
 _MIX = np.uint64(0xD6E8FEB86659FD93)
@@ -49,8 +49,8 @@ def _hash_words(codes: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
 def hashed(texts: Iterable[str | None], *sizes: int, lower: bool = False) -> Iterator[tuple[np.ndarray, ...]]:
     """For each whole text: the hash of each of its words, then its window hashes of each size.
 
-    The words are those of ``words_of``.  Short texts are hashed together, about a megabyte at
-    a time, which saves most of numpy's cost for each call.
+    The words are those of ``words_of``.  Short texts are hashed together, 256 KB at a time,
+    which saves most of numpy's cost for each call; its arrays take some forty times that.
     """
     group: list[bytes] = []
     size = 0
