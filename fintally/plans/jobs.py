@@ -15,7 +15,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from fintally.config import Params
-from fintally.operators import analytics, blocks, churn_model, marts, metrics, quality
+from fintally.operators import analytics, blocks, churn_model, growth, marts, metrics, quality
 from fintally.plans.pipeline import Pipeline
 from fintally.session import new_run_dir
 from fintally.sources import publish_view, write_table
@@ -356,19 +356,21 @@ def accepted_value_failures(spark: SparkSession, root: str) -> DataFrame:
     """Each value outside its documented domain on raw status/direction/type/outcome columns."""
     p = Pipeline(spark, root)
     tables = _raw_tables(p)
-    parts = [
-        quality.check_accepted_values(tables[k.table], k.column, k.values).select(
-            F.lit(k.table).alias("table_name"),
-            F.lit(k.column).alias("column_name"),
-            "value",
-            "rows",
-            F.lit(k.severity).alias("severity"),
-        )
-        for k in ACCEPTED_VALUE_CHECKS
-    ]
-    out = parts[0]
-    for part in parts[1:]:
-        out = out.unionByName(part)
+    out = None
+    for table in dict.fromkeys(k.table for k in ACCEPTED_VALUE_CHECKS):
+        # One pass for all columns of a table: each row yields only its values outside their domains.
+        strays = F.array(*(
+            F.struct(
+                F.lit(k.column).alias("column_name"),
+                F.when(~c(k.column).isin(*k.values), c(k.column)).alias("value"),
+                F.lit(k.severity).alias("severity"),
+            )
+            for k in ACCEPTED_VALUE_CHECKS if k.table == table
+        ))
+        found = tables[table].select(F.inline(strays)).where("value is not null")
+        part = found.groupBy("column_name", "value", "severity").agg(F.count(F.lit(1)).alias("rows"))
+        part = part.select(F.lit(table).alias("table_name"), "column_name", "value", "rows", "severity")
+        out = part if out is None else out.unionByName(part)
     return out
 
 
@@ -525,3 +527,53 @@ def churn_risk_model(spark: SparkSession, root: str) -> DataFrame:
     labeled = churn_model.labeled_snapshots(p.stg_health_scores, p.stg_organizations)
     model = churn_model.train_churn_model(labeled)
     return churn_model.score_current_customers(model, p.stg_health_scores, p.stg_organizations)
+
+
+# ---------------------------------------------------------------- revenue, acquisition and integrity
+
+_WITH_ORGANIZATION = (
+    "card_transactions", "chargebacks", "payments", "subscriptions", "customer_health_scores", "support_tickets",
+    "kyc_kyb_checks", "subscription_usage",
+)
+REFERENCES = (
+    *((table, "organization_id", "organizations") for table in _WITH_ORGANIZATION),
+    ("organizations", "partner_id", "partnerships"), ("organizations", "current_plan_id", "plans"),
+    ("organizations", "industry_id", "industries"), ("organizations", "signup_campaign_id", "marketing_campaigns"),
+    ("card_transactions", "processor_id", "processors"), ("card_transactions", "mcc_id", "mcc_codes"),
+    ("chargebacks", "card_transaction_id", "card_transactions"), ("subscriptions", "plan_id", "plans"),
+    ("kyc_kyb_check_steps", "kyc_kyb_check_id", "kyc_kyb_checks"),
+)
+CAMPAIGN_TYPES = ("paid_search", "paid_social", "referral", "partner", "outbound", "content")
+
+
+def mrr_movement_by_month(spark: SparkSession, root: str) -> DataFrame:
+    """What new, growing, shrinking and lost customers add to or take from monthly recurring revenue."""
+    return growth.mrr_movement_by_month(Pipeline(spark, root).src["subscriptions"])
+
+
+def campaign_acquisition_cost(spark: SparkSession, root: str) -> DataFrame:
+    """What each marketing campaign spent, how many organizations it won and what an activated one cost."""
+    p = Pipeline(spark, root)
+    cost = growth.campaign_acquisition_cost(p.src["marketing_campaigns"], p.src["organizations"], p.org_summary)
+    return _written(spark, cost, "campaign_acquisition_cost", None, ("campaign_id",))
+
+
+def unmatched_references(spark: SparkSession, root: str) -> DataFrame:
+    """For every key that points to another table, how many rows point to nothing."""
+    p = Pipeline(spark, root)
+    names = {name for table, _, to in REFERENCES for name in (table, to)}
+    return growth.unmatched_references({name: p.src[name] for name in sorted(names)}, REFERENCES)
+
+
+def compliance_and_campaign_checks(spark: SparkSession, root: str) -> DataFrame:
+    """Failures and status of the declared checks on KYC steps and marketing campaigns."""
+    p = Pipeline(spark, root)
+    steps, campaigns = "kyc_kyb_check_steps", "marketing_campaigns"
+    checks = [quality.Check(table, "id", kind) for table in (steps, campaigns) for kind in ("unique", "not_null")]
+    checks += [
+        quality.Check(steps, "step_name", "accepted_values", values=quality.KYC_STEP_NAMES),
+        quality.Check(steps, "status", "accepted_values", values=quality.KYC_STEP_STATUSES),
+        quality.Check(campaigns, "campaign_type", "accepted_values", values=CAMPAIGN_TYPES),
+    ]
+    report = quality.check_report({name: p.src[name] for name in (steps, campaigns)}, checks)
+    return report.select(c("table").alias("table_name"), c("column").alias("column_name"), c("check").alias("check_type"), "failures", "status")

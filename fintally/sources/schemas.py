@@ -80,6 +80,15 @@ SOURCE_SCHEMAS: dict[str, str] = {
         "id bigint, kyc_kyb_check_id bigint, user_id string, step_number bigint, step_name string, "
         "status string, failure_reason string, duration_seconds bigint, started_at string, completed_at string"
     ),
+    "marketing_campaigns": (
+        "id bigint, name string, campaign_type string, channel string, target_segment string, utm_source string, "
+        "utm_medium string, utm_campaign string, budget_usd string, spend_usd string, signups_count string, "
+        "activated_count string, churned_within_90d_count string, cac_usd string, started_at string, ended_at string"
+    ),
+    "subscription_usage": (
+        "id bigint, organization_id bigint, usage_month string, active_users bigint, login_count bigint, "
+        "payments_count bigint, features_used bigint"
+    ),
 }
 
 # Small reference tables whose size does not grow with the business.
