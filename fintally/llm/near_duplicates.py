@@ -117,8 +117,8 @@ def _postings(docs: DataFrame, prefixes: Prefixes, repeated: KeyFilter) -> DataF
             for s in shingle_sets(rows["text"]):
                 if len(s) and (name := _set_id(s)) not in found:
                     prefix, m, typical = prefixes.cut(s)
-                    prefix = prefix[repeated.has(prefix)]
-                    found[name] = (prefix, name, len(s), m, typical) if len(prefix) >= m else (prefix[:0], name, 0, 0, 0.0)
+                    # Also fewer than m: a partner may ask for less.
+                    found[name] = (prefix[repeated.has(prefix)], name, len(s), m, typical)
             if found:
                 cuts = list(found.values())
                 sizes = [len(c[0]) for c in cuts]

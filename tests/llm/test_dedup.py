@@ -38,6 +38,17 @@ def test_near_duplicate_groups(docs, by_id):
     assert len({root for _, root in got.values()}) < len(got)
 
 
+def test_near_duplicates_that_are_mostly_a_passage_of_many_long_documents(spark):
+    words = lambda name, n: " ".join(f"{name}{i}" for i in range(n))
+    passage = words("shared", 92)
+    short = f"{passage} {words('rare', 12)}"
+    texts = [short, f"{short} {words('own', 25)}", *(f"{passage} {words(f'long{k}x', 400)}" for k in range(30))]
+    rows = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string").coalesce(1)
+    got = {r.doc_id: (r.n_shingles, r.component_id) for r in near_duplicate_groups(rows).collect()}
+    assert got == groups_by_brute_force(dict(enumerate(texts)))
+    assert got[1] == (125, 0)
+
+
 def test_one_document_of_each_group_keeps_its_columns(spark, docs, by_id):
     kept = one_of_each_group(docs.unionByName(docs.limit(5)).unionByName(docs.limit(1).selectExpr("cast(null as long) doc_id", "* except (doc_id)")))
     assert kept.columns == docs.columns
