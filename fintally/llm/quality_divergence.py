@@ -3,6 +3,8 @@
 Two histograms of each document, of character classes and of its language's common words, are
 compared with those of the whole corpus in each language by Jensen-Shannon distance (0 to 1).
 A document is judged by the language it is closest to, so a wrong language tag harms nobody.
+Documents without a language, or in one with too little text for a histogram, are measured too,
+but nothing tells whether the closest language is theirs: only their counts can reject them.
 Short documents have ragged histograms: each distance counts only from a minimum length.
 """
 
@@ -17,12 +19,13 @@ import pandas as pd
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from fintally.llm.storage import stored
 from fintally.llm.words import covered, hashed, words_of
 
 #: A common word makes up at least this share of its language's words: at most 500 a language.
 MIN_WORD_SHARE = 0.002
-#: Reference languages: the most frequent ones with at least this share of the documents.
-MIN_LANGUAGE_SHARE = 0.002
+#: Words that a language must have in the whole corpus for its histograms to be steady.
+MIN_REFERENCE_WORDS = 1_000
 MIN_WORDS = 10
 MAX_REPEATED_PERCENT = 20
 REPEAT_WINDOW = 5
@@ -65,14 +68,15 @@ def class_histogram(text: str | None) -> np.ndarray:
 
 
 def js_distance(p: np.ndarray, q: np.ndarray) -> np.ndarray:
-    """Jensen-Shannon distance (base 2) of histogram ``p`` to each row of ``q``; 1 if ``p`` is empty."""
+    """Jensen-Shannon distance (base 2) of histogram ``p`` to each row of shares ``q``; 1 if ``p`` is empty."""
     if not p.sum():
         return np.ones(len(q))
-    p, q = p / p.sum(), q / np.maximum(q.sum(axis=1, keepdims=True), 1)
+    held = np.flatnonzero(p)  # where p has nothing, each share of q counts as it is
+    p, q = p[held] / p.sum(), q[:, held]
     m = (p + q) / 2
     with np.errstate(divide="ignore", invalid="ignore"):
         part = lambda a: np.where(a > 0, a * np.log2(a / m), 0).sum(axis=1)
-        return np.sqrt(np.clip((part(np.broadcast_to(p, q.shape)) + part(q)) / 2, 0, 1))
+        return np.sqrt(np.clip((part(np.broadcast_to(p, q.shape)) + part(q) + 1 - q.sum(axis=1)) / 2, 0, 1))
 
 
 @dataclass
@@ -88,9 +92,11 @@ class LanguageReferences:
     min_chars: int = 200
     min_words: int = 50
     order: dict[bytes, int] = field(init=False)
+    shares: tuple[np.ndarray, np.ndarray] = field(init=False)
 
     def __post_init__(self) -> None:
         self.order = {w: i for i, w in enumerate(self.common)}
+        self.shares = tuple(h / np.maximum(h.sum(axis=1, keepdims=True), 1) for h in (self.classes, self.words))
 
     def word_histogram(self, words: list[bytes]) -> np.ndarray:
         other = len(self.common)
@@ -101,22 +107,20 @@ class LanguageReferences:
         """(character-class distance, common-word distance) to the closest language."""
         if not self.languages:
             return 0.0, 0.0
-        a = js_distance(class_histogram(text), self.classes)
-        b = js_distance(self.word_histogram(words), self.words)
+        a = js_distance(class_histogram(text), self.shares[0])
+        b = js_distance(self.word_histogram(words), self.shares[1])
         best = int((a + b).argmin())
         return float(a[best]), float(b[best])
 
 
 def references(docs: DataFrame) -> LanguageReferences:
-    """Count both histograms over all documents with a language.
+    """Count both histograms over all documents of each language with ``MIN_REFERENCE_WORDS``.
 
-    A word with a share of ``MIN_WORD_SHARE`` in a language has it in some batch of rows, so a
-    first pass names the candidates and a second one counts just these, exactly.
+    Batches of rows leave out words with less than half of ``MIN_WORD_SHARE``.  A word with the
+    whole share keeps at least half of it that way, so a first pass names at most
+    2 / ``MIN_WORD_SHARE`` candidates a language and a second one counts just these, exactly.
     """
-    sizes = docs.filter(F.col("lang").isNotNull()).groupBy("lang").count()
-    total = docs.count()
-    kept = [r["lang"] for r in sizes.filter(F.col("count") >= MIN_LANGUAGE_SHARE * total).orderBy("lang").collect()]
-    known = docs.select("lang", "text").filter(F.col("lang").isin(kept) & F.col("text").isNotNull())
+    known = docs.select("lang", "text").filter(F.col("lang").isNotNull() & F.col("text").isNotNull())
 
     def candidates(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for rows in batches:
@@ -124,13 +128,17 @@ def references(docs: DataFrame) -> LanguageReferences:
                 counts: Counter = Counter()
                 for t in texts:
                     counts.update(words_of(t, lower=True))
-                least = MIN_WORD_SHARE * counts.total()
-                frequent = [w for w, n in counts.items() if n >= least]
-                yield pd.DataFrame({"lang": lang, "word": frequent})
-
-    # At most 1 / MIN_WORD_SHARE words of a language and batch; those of tiny batches mostly fail below.
-    named = known.mapInPandas(candidates, "lang string, word binary").groupBy("word").agg(F.count("*").alias("n"))
-    named = [bytes(r["word"]) for r in named.orderBy(F.desc("n"), "word").limit(20_000).collect()]
+                least = MIN_WORD_SHARE / 2 * counts.total()
+                frequent = {w: n for w, n in counts.items() if n >= least} | {b"": counts.total()}  # no word is empty
+                yield pd.DataFrame({"lang": lang, "word": list(frequent), "n": list(frequent.values())})
+
+    sums = known.mapInPandas(candidates, "lang string, word binary, n long").groupBy("lang", "word").agg(F.sum("n").alias("n"))
+    sums = stored(sums, "language_words")
+    sizes = sums.filter("word = X''").filter(F.col("n") >= MIN_REFERENCE_WORDS).select("lang", F.col("n").alias("total"))
+    kept = sorted(r["lang"] for r in sizes.collect())
+    named = sums.filter("word != X''").join(F.broadcast(sizes), "lang").filter(F.col("n") >= MIN_WORD_SHARE / 2 * F.col("total"))
+    named = [bytes(r["word"]) for r in named.select("word").distinct().collect()]
+    known = known.join(F.broadcast(sizes), "lang", "left_semi")
     shell = LanguageReferences(kept, np.zeros((0, 0)), np.zeros((0, 0)), sorted(named))
 
     def histograms(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
@@ -174,29 +182,30 @@ RESULT = (
 )
 
 
-def judge(text: Column, refs: LanguageReferences) -> Column:
+def judge(text: Column, lang: Column, refs: LanguageReferences) -> Column:
     """The counts, both distances and the verdict for each whole text, as a struct of ``RESULT``.
 
     Null and empty texts have no words and fail.  Texts below a minimum length are kept unless
-    their counts fail.
+    their counts fail, and so are those whose ``lang`` has no reference.
     """
+    known = set(refs.languages)
 
     @F.pandas_udf(RESULT)
-    def judged(texts: pd.Series) -> pd.DataFrame:
+    def judged(texts: pd.Series, langs: pd.Series) -> pd.DataFrame:
         rows = []
-        for value, (_, windows) in zip(texts, hashed(texts, REPEAT_WINDOW), strict=True):
+        for value, own, (_, windows) in zip(texts, langs, hashed(texts, REPEAT_WINDOW), strict=True):
             words = words_of(value)
             counts = base_counts(value, words, windows)
             failed = len(words) < MIN_WORDS or 100 * counts[3] > MAX_REPEATED_PERCENT * len(words)
             a, b = refs.distances(value, [w.lower() for w in words])
             strays = (len(value or "") >= refs.min_chars and a > refs.max_class_distance) or (len(words) >= refs.min_words and b > refs.max_word_distance)
-            rows.append((len(words), *counts, failed, not failed and not strays, a, b))
+            rows.append((len(words), *counts, failed, not failed and not (strays and own in known), a, b))
         return pd.DataFrame(rows, columns=[x.split()[0] for x in RESULT.split(", ")])
 
-    return judged(text)
+    return judged(text, lang)
 
 
 def quality_report(docs: DataFrame, refs: LanguageReferences | None = None) -> DataFrame:
     """doc_id and the fields of ``RESULT`` for every document; references come from ``docs`` itself by default."""
     refs = refs or references(docs)
-    return docs.select("doc_id", judge(F.col("text"), refs).alias("q")).select("doc_id", "q.*")
+    return docs.select("doc_id", judge(F.col("text"), F.col("lang"), refs).alias("q")).select("doc_id", "q.*")

@@ -116,3 +116,16 @@ def test_quality_counts_and_verdicts(spark, by_id, docs, no_docs):
     refs = quality_divergence.references(docs)
     assert not quality_divergence.quality_report(junk, refs).first().kept
     assert quality_divergence.quality_report(no_docs).count() == 0
+
+
+def test_quality_keeps_clean_documents_of_rare_languages(spark):
+    rng = random.Random(8)
+    prose = lambda letters, n: " ".join("".join(rng.choices(letters, k=rng.randint(2, 4))) for _ in range(n))
+    rows = [(i, prose("abcde", 20), "en") for i in range(2000)]
+    rare = [(3000, prose("αβγδε", 700), "el"), (3001, prose("αβγδε", 700), "el"), (3002, prose("бвгде", 100), "ru"), (3003, prose("бвгде", 100), None)]
+    junk = [(3004, " ".join(f"{i}|{i * 7}" for i in range(300)), "el")]
+    docs = spark.createDataFrame(rows + rare + junk, "doc_id long, text string, lang string")
+    refs = quality_divergence.references(docs.filter("doc_id < 3004"))
+    assert refs.languages == ["el", "en"]
+    got = {r.doc_id: r.kept for r in quality_divergence.quality_report(docs.filter("doc_id >= 3000"), refs).collect()}
+    assert got == {3000: True, 3001: True, 3002: True, 3003: True, 3004: False}
