@@ -3,13 +3,17 @@
 All runs of three words of every document are hashed and joined with those of license notices.
 A document that quotes a notice meets it at the same offset again and again, so hits are counted
 for each (document, notice, offset): a diagonal.  Neighbouring diagonals are merged, which
-forgives a word added or left out, and a span counts if it has most of the notice.
+forgives a word added or left out, and a span counts if it has most of the notice.  Words that
+tell licenses apart are not forgiven: the notice's version must be there, and no ``NonCommercial``,
+``Lesser`` or the like that the notice does not have.
 
 Phrases that name a license (``gnu general public license``, ...) are counted besides.
 """
 
 from __future__ import annotations
 
+import re
+
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
@@ -32,6 +36,14 @@ GRAM_WORDS = 3
 #: Offsets that differ by no more than this belong to one span.
 MAX_SHIFT = 2
 MIN_SHARE = 0.6
+VERSIONS = frozenset("1234")
+#: Words that make another license of one with the same name, or deny it.
+QUALIFIERS = frozenset(
+    "noncommercial non commercial nc sharealike share alike sa noderivatives noderivs derivatives derivs nd lesser library affero not".split()
+)
+#: Notices that only say "the License" belong to the license named in the words before, if any is.
+NAMED_BEFORE = {"you may not use this file": "apache"}
+WORDS_BEFORE = 12
 
 
 def _spaced(text: Column) -> Column:
@@ -57,6 +69,30 @@ def _notices(spark: SparkSession) -> DataFrame:
     return _grams(rows.withColumn("grams", F.size("words") - GRAM_WORDS + 1), "notice", "label", "grams").withColumnRenamed("at", "place")
 
 
+def _telling_words(spark: SparkSession) -> DataFrame:
+    """notice, needs, bars: the telling words each notice has and must not have; name: see ``NAMED_BEFORE``."""
+    rows = []
+    for i, (_, text) in enumerate(NOTICES):
+        own = set(re.findall("[a-z0-9]+", text.lower()))
+        name = next((n for start, n in NAMED_BEFORE.items() if text.startswith(start)), None)
+        rows.append((i, sorted(own & (VERSIONS | QUALIFIERS)), sorted(QUALIFIERS - own), name))
+    return spark.createDataFrame(rows, "notice int, needs array<string>, bars array<string>, name string")
+
+
+def _of_this_license(spans: DataFrame, words: DataFrame) -> DataFrame:
+    """The spans whose telling words are those of their notice."""
+    wanted = sorted(VERSIONS | QUALIFIERS | {"license", *NAMED_BEFORE.values()})
+    telling = F.transform("words", lambda w, i: F.when(w.isin(wanted), F.struct(i.alias("i"), w.alias("w"))))
+    places = words.select("doc_id", F.filter(telling, lambda t: t.isNotNull()).alias("telling"))
+    between = lambda a, b: F.transform(F.filter("telling", lambda t: t["i"].between(a, b)), lambda t: t["w"])
+    rows = spans.join(places, "doc_id").join(F.broadcast(_telling_words(words.sparkSession)), "notice")
+    rows = rows.withColumn("inside", between(F.col("first_word"), F.col("last_word")))
+    rows = rows.withColumn("before", between(F.col("first_word") - WORDS_BEFORE, F.col("first_word") - 1))
+    same = (F.size(F.array_except("needs", "inside")) == 0) & ~F.arrays_overlap("inside", "bars")
+    named = F.col("name").isNull() | ~F.array_contains("before", "license") | F.array_contains("before", F.col("name"))
+    return rows.filter(same & named)
+
+
 def license_spans(words: DataFrame) -> DataFrame:
     """doc_id, label, first_word, last_word, share of each notice found; ``words`` has doc_id and words."""
     hits = _grams(words, "doc_id").join(F.broadcast(_notices(words.sparkSession)), "gram")
@@ -71,9 +107,8 @@ def license_spans(words: DataFrame) -> DataFrame:
     )
     share = F.least(F.col("votes") / F.col("grams"), F.lit(1.0))
     length = F.col("last_word") - F.col("first_word") + 1
-    return merged.filter((share >= MIN_SHARE) & (length <= F.col("grams") + GRAM_WORDS - 1 + 2 * MAX_SHIFT)).select(
-        "doc_id", "label", "first_word", "last_word", share.alias("share")
-    )
+    found = merged.withColumn("share", share).filter((F.col("share") >= MIN_SHARE) & (length <= F.col("grams") + GRAM_WORDS - 1 + 2 * MAX_SHIFT))
+    return _of_this_license(found, words).select("doc_id", "label", "first_word", "last_word", "share")
 
 
 def scan_licenses(docs: DataFrame) -> DataFrame:

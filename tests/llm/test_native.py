@@ -27,6 +27,23 @@ def test_license_phrases_and_notices(spark, docs, no_docs):
     assert license_scan.scan_licenses(no_docs).count() == 0
 
 
+def test_similar_notices_of_other_licenses(spark):
+    cc, gnu = "This work is licensed under a Creative Commons Attribution{} International License", "This work is licensed under the GNU {}"
+    terms = "under the terms of the GNU {}General Public License as published by the Free Software Foundation, either version {} of the License"
+    defined = "Licensed under the {} (the 'License'); you may not use this file except in compliance with the License. You may obtain a copy of the License at"
+    cases = [
+        (cc.format(" 4.0"), "cc-by-4.0"), (cc.format("-NonCommercial 4.0"), ""), (cc.format("-ShareAlike 4.0"), ""), (cc.format(" 3.0"), ""),
+        (gnu.format("General Public License, version 3"), "gpl,gpl-3.0"), (gnu.format("General Public License, version 2"), "gpl"),
+        (gnu.format("Lesser General Public License, version 3"), ""), (gnu.format("Affero General Public License, version 3"), ""),
+        (terms.format("", 3), "gpl,gpl-3.0"), (terms.format("", 2), "gpl"), (terms.format("Lesser ", 3), ""),
+        (defined.format("Apache License, Version 2.0"), "apache,apache-2.0"), (defined.format("Mozilla Public License, Version 1.1"), ""),
+        ("Licensed under CC BY-NC 4.0", "cc-by,cc-by-nc-4.0"), ("Licensed under CC BY-NC-SA 4.0", "cc-by"),
+    ]
+    docs = spark.createDataFrame([(i, f"Some words. {text} and more") for i, (text, _) in enumerate(cases)], "doc_id long, text string")
+    got = {r.doc_id: r.labels for r in license_scan.scan_licenses(docs).collect()}
+    assert {text: got[i] for i, (text, _) in enumerate(cases)} == dict(cases)
+
+
 def test_leaks_with_other_figures_but_the_same_parts(spark, no_docs):
     question = "A train leaves {} at {} and goes {} km in {} hours, so how fast does it go when {} more people get on at the stop"
     benchmark = spark.createDataFrame([(1, question.format("Berlin", 9, 120, 2, 2)), (2, "too short"), (3, None)], "item_id long, text string")
