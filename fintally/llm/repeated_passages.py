@@ -1,11 +1,8 @@
-"""Substring dedup by relative Lempel-Ziv parsing: cut passages that stand earlier in the corpus.
-
-Every document is parsed, from left to right, into factors: longest stretches that the rest of
-the corpus already has.  The reference is the whole corpus, indexed by its phrases of 20 words;
-a factor starts where the phrase at hand stands earlier (in a smaller doc_id, or before in the
-same document) and grows by a word as long as the next phrase does.  Since phrases overlap, this
-also checks the phrases that lie across the boundary of two reference passages.  Factors are at
-least 20 words long, and their words go.
+"""Substring dedup by a join of phrases: cut passages that stand earlier in the corpus.
+
+All phrases of 20 words are joined by hash over the whole corpus.  The words of each phrase that
+stands earlier, in a smaller doc_id or before in the same document, go.  Overlapping and touching
+phrases are reported as one factor, so factors are at least 20 words long.
 
 Few phrases are indexed: each has an anchor, the smallest hash among its 8-word parts, and
 phrases with an anchor that stands in one place only cannot be repeated.
