@@ -19,8 +19,6 @@ from pyspark.sql import functions as F
 
 #: Documents of each language that are collected to fit the model.
 MAX_TRAINING_ROWS = 800
-#: Languages that are learned: the most frequent ones.
-MAX_LANGUAGES = 200
 UNDETERMINED = "und"
 
 _BUCKETS = 1 << 14
@@ -129,21 +127,19 @@ def fit(texts: list[str], langs: list[str], size: int = 16, epochs: int = 12, ra
     return LanguageModel(languages, (embeddings @ weights).astype(np.float64), bias.astype(np.float64), temperature, float(min(0.5, np.quantile(best, errors_passed))))
 
 
-def train(docs: DataFrame, max_rows: int = MAX_TRAINING_ROWS, max_languages: int = MAX_LANGUAGES) -> LanguageModel:
-    """Fit on at most ``max_rows`` documents of each of the ``max_languages`` most frequent languages.
+def train(docs: DataFrame, max_rows: int = MAX_TRAINING_ROWS) -> LanguageModel:
+    """Fit on at most ``max_rows`` documents of each language.
 
     ``docs`` has doc_id, text and lang; rows without text, letters or language are left out.
     Rows are drawn by a hash of their id.
     """
     known = docs.filter(F.col("lang").isNotNull() & F.col("text").rlike(r"\p{L}")).select("doc_id", "text", "lang")
-    sizes = docs.filter(F.col("lang").isNotNull()).groupBy("lang").count().orderBy(F.desc("count"), "lang").limit(max_languages).collect()
+    sizes = docs.filter(F.col("lang").isNotNull()).groupBy("lang").agg(F.count("*").alias("size"))
     texts: list[str] = []
     langs: list[str] = []
     # Keep a little more than needed of each language by hash, then exactly the first max_rows.
-    share = F.lit(None).cast("double")
-    for r in sizes:
-        share = F.when(F.col("lang") == r["lang"], F.lit(min(1.0, 1.5 * max_rows / r["count"] + 50 / r["count"]))).otherwise(share)
-    drawn = known.filter(F.pmod(F.xxhash64("doc_id"), F.lit(1 << 20)) < share * (1 << 20))
+    share = (1.5 * max_rows + 50) / F.col("size")
+    drawn = known.join(F.broadcast(sizes), "lang").filter(F.pmod(F.xxhash64("doc_id"), F.lit(1 << 20)) < share * (1 << 20))
     counts: dict[str, int] = {}
     for r in drawn.orderBy(F.xxhash64("doc_id"), "doc_id", "text").toLocalIterator():
         if counts.get(r.lang, 0) < max_rows:

@@ -100,6 +100,12 @@ def test_language_on_held_out_documents(spark):
     assert language_id.train(spark.createDataFrame([], "doc_id long, text string, lang string")).languages == []
 
 
+def test_every_language_is_learned(spark):
+    rows = [(i, f"word{chr(0x4E00 + i % 230)} " * 3, f"l{i % 230}") for i in range(460)]
+    model = language_id.train(spark.createDataFrame(rows, "doc_id long, text string, lang string"))
+    assert model.languages == sorted({lang for _, _, lang in rows})
+
+
 def test_quality_counts_and_verdicts(spark, by_id, docs, no_docs):
     got = {r.doc_id: r for r in quality_divergence.quality_report(docs).collect()}
     for d, text in by_id.items():
