@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 from fintally.llm import (
     decontamination,
     language_id,
+    lexical_search,
     license_scan,
     line_dedup,
     mixing,
@@ -94,3 +95,8 @@ def mix_sources(spark: SparkSession, root: str) -> DataFrame:
 def scan_licenses(spark: SparkSession, root: str) -> DataFrame:
     """doc_id, word and phrase counts, license labels and a score for every document."""
     return license_scan.scan_licenses(_read(spark, root, "documents"))
+
+
+def search_benchmark(spark: SparkSession, root: str) -> DataFrame:
+    """item_id, rank, doc_id and score of the 20 documents nearest to each benchmark item in words."""
+    return lexical_search.search(_read(spark, root, "documents"), _read(spark, root, "benchmark"))
