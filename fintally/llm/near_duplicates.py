@@ -10,8 +10,9 @@ comparing all the candidates that a single match would bring.  A pair becomes a
 it shares as many prefix shingles as the less demanding of the two asks for.
 
 Large groups are not expanded into pairs.  Equal sets are one set.  Among the sets behind a
-shingle, the most typical one is compared with all others first; the pairs that remain are only
-those between sets that this has not already connected.
+shingle, the most typical one, their hub, is compared with all others first.  Two sets that this
+has not connected can only be linked if they also share what sets them apart from the hub, so they
+are compared only where such differences meet.
 """
 
 from __future__ import annotations
@@ -129,61 +130,105 @@ def _postings(docs: DataFrame, prefixes: Prefixes, repeated: KeyFilter) -> DataF
     return rows.dropDuplicates(["shingle", "set_id"])
 
 
-def _similar(pairs: DataFrame, docs: DataFrame, first_doc: DataFrame) -> DataFrame:
-    """The pairs (a, b) of set ids whose whole sets have a similarity of 3/4 or more."""
+def _with_sets(pairs: DataFrame, docs: DataFrame, first_doc: DataFrame) -> DataFrame:
+    """The pairs (a, b) of set ids with their whole sets x and y."""
     pairs = stored(pairs, "candidates")
     wanted = pairs.select(F.col("a").alias("set_id")).unionByName(pairs.select(F.col("b").alias("set_id"))).distinct()
-    needed = key_filter(wanted.join(first_doc, "set_id"), "doc_id")
+    needed = key_filter(wanted.join(first_doc.filter("doc_id is not null"), "set_id"), "doc_id")
 
     def loaded(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for rows in batches:
-            texts = rows["text"][needed.has(rows["doc_id"].to_numpy().astype(np.int64).view(np.uint64))]
-            sets = [s for s in shingle_sets(texts) if len(s)]
+            ids = rows["doc_id"].to_numpy("int64", na_value=0).view(np.uint64)
+            sets = [s for s in shingle_sets(rows["text"][needed.has(ids) | rows["unnamed"].to_numpy()]) if len(s)]
             yield pd.DataFrame({"set_id": [_set_id(s) for s in sets], "shingles": [s.tobytes() for s in sets]})
 
-    sets = docs.select("doc_id", "text").filter("doc_id is not null").mapInPandas(loaded, "set_id long, shingles binary").dropDuplicates(["set_id"])
+    texts = docs.select(F.coalesce("doc_id", F.lit(0)).alias("doc_id"), F.col("doc_id").isNull().alias("unnamed"), "text")
+    sets = texts.mapInPandas(loaded, "set_id long, shingles binary").dropDuplicates(["set_id"])
+    return pairs.join(sets.withColumnsRenamed({"set_id": "a", "shingles": "x"}), "a").join(sets.withColumnsRenamed({"set_id": "b", "shingles": "y"}), "b")
 
-    @F.pandas_udf("boolean")
-    def close(left: pd.Series, right: pd.Series) -> pd.Series:
+
+def _differences(hub: np.ndarray, other: np.ndarray) -> tuple[bool, int, np.ndarray]:
+    """Whether two sets are linked, in how many shingles they differ, and the first of these.
+
+    Two sets that differ from a hub in p and q shingles, and share r of these, differ from each
+    other in p + q - 2r; they are linked if that is at most a seventh of their sizes together.
+    So two sets that the hub does not connect must share some of their differences, the more the
+    farther they are from it, and meet among the first ones.  What the hub lacks comes first,
+    since hardly two copies make the same change.
+    """
+    differing = np.setxor1d(hub, other, assume_unique=True)
+    d, n, size = len(differing), len(other), len(hub)
+    linked = 7 * d <= n + size
+    shared = (7 * d + size - n) // 14 + 1 if linked else max(1, -((n + size - 7 * d) // 8))
+    at = np.minimum(np.searchsorted(hub, differing), size - 1)
+    in_hub = hub[at] == differing
+    return linked, d, np.concatenate([differing[~in_hub], differing[in_hub]])[: max(0, d - shared + 1)]
+
+
+def _compared(pairs: DataFrame, docs: DataFrame, first_doc: DataFrame) -> DataFrame:
+    """The pairs (a, b) with n_a and n_b, the shingles of each, and what ``_differences`` says of them."""
+
+    @F.pandas_udf("linked boolean, d int, n int, first array<long>")
+    def compare(left: pd.Series, right: pd.Series) -> pd.DataFrame:
         out = []
         for a, b in zip(left, right, strict=True):
-            x, y = np.frombuffer(a, np.uint64), np.frombuffer(b, np.uint64)
-            both = len(x) + len(y) - len(distinct(np.concatenate([x, y])))
-            out.append(4 * both >= 3 * (len(x) + len(y) - both))
-        return pd.Series(out, dtype=bool)
+            linked, d, first = _differences(np.frombuffer(a, np.uint64), np.frombuffer(b, np.uint64))
+            out.append((linked, d, len(b) // 8, first.view(np.int64)))
+        return pd.DataFrame(out, columns=["linked", "d", "n", "first"])
 
-    joined = pairs.join(sets.withColumnsRenamed({"set_id": "a", "shingles": "x"}), "a").join(sets.withColumnsRenamed({"set_id": "b", "shingles": "y"}), "b")
-    return joined.filter(close("x", "y")).select("a", "b")
+    return _with_sets(pairs, docs, first_doc).select("a", "b", compare("x", "y").alias("c")).select("a", "b", "c.*")
 
 
 def _size_fits(a: str, b: str) -> str:
     return f"4 * least({a}, {b}) >= 3 * greatest({a}, {b})"
 
 
-def _hub_pairs(postings: DataFrame) -> DataFrame:
-    """Each set with the most typical set behind one of its shingles; at most a pair for each posting."""
-    hubs = postings.groupBy("shingle").agg(
-        F.max_by(F.struct("set_id", "n", "m"), F.struct("typical", "set_id")).alias("hub"), F.min("set_id").alias("low"), F.max("set_id").alias("high")
-    ).filter("low != high")
-    met = postings.join(hubs.select("shingle", "hub"), "shingle").filter("set_id != hub.set_id").filter(_size_fits("n", "hub.n"))
+def _hubs(postings: DataFrame) -> DataFrame:
+    """The most typical set behind each shingle that several sets have."""
+    hub = F.max_by(F.struct("set_id", "n", "m"), F.struct("typical", "set_id")).alias("hub")
+    return postings.groupBy("shingle").agg(hub, F.min("set_id").alias("low"), F.max("set_id").alias("high")).filter("low != high").select("shingle", "hub")
+
+
+def _hub_pairs(postings: DataFrame, hubs: DataFrame) -> DataFrame:
+    """Each set with the hub of one of its shingles; at most a pair for each posting."""
+    met = postings.join(hubs, "shingle").filter("set_id != hub.set_id").filter(_size_fits("n", "hub.n"))
     return met.groupBy(F.col("hub.set_id").alias("a"), F.col("set_id").alias("b")).agg(F.count("*").alias("met"), F.min(F.least("m", "hub.m")).alias("m")).filter("met >= m").select("a", "b")
 
 
-def _other_pairs(postings: DataFrame, roots: DataFrame) -> DataFrame:
-    """All candidate pairs between sets that are not connected yet."""
-    rows = postings.join(roots.select(F.col("node").alias("set_id"), "root"), "set_id", "left").withColumn("root", F.coalesce("root", "set_id"))
-    open_ = rows.groupBy("shingle").agg(F.min("root").alias("low"), F.max("root").alias("high")).filter("low != high").select("shingle")
-    rows = stored(rows.join(open_, "shingle").drop("typical"), "open_postings")
-    left = rows.select("shingle", *(F.col(c).alias("l_" + c) for c in ("set_id", "n", "m", "root")))
-    met = left.join(rows, "shingle").filter("l_root < root").filter(_size_fits("n", "l_n"))
-    return met.groupBy(F.col("l_set_id").alias("a"), F.col("set_id").alias("b")).agg(F.count("*").alias("met"), F.min(F.least("m", "l_m")).alias("m")).filter("met >= m").select("a", "b")
+def _other_pairs(postings: DataFrame, hubs: DataFrame, compared: DataFrame, roots: DataFrame) -> DataFrame:
+    """All candidate pairs between sets that are not connected yet.
+
+    Sets that were both compared with the hub of a shingle can only be linked if they share first
+    differences from it; that spares the pairs within a large group of loose copies.  All others
+    meet by their shingles.
+    """
+    root = roots.select(F.col("node").alias("set_id"), "root")
+    with_root = lambda df: df.join(root, "set_id", "left").withColumn("root", F.coalesce("root", "set_id"))
+    left = lambda df, *keys: df.select(*keys, *(F.col(c).alias("l_" + c) for c in df.columns if c not in keys))
+
+    changes = with_root(compared.select(F.col("a").alias("hub"), F.col("b").alias("set_id"), "n", "d", F.explode("first").alias("shingle")))
+    open_ = changes.groupBy("hub", "shingle").agg(F.min("root").alias("low"), F.max("root").alias("high")).filter("low != high").select("hub", "shingle")
+    changes = stored(changes.join(open_, ["hub", "shingle"]), "open_changes")
+    apart = "l_root < root and 7 * (d + l_d) - n - l_n <= 14 * least(d, l_d)"
+    alike = left(changes, "hub", "shingle").join(changes, ["hub", "shingle"]).filter(apart).select(F.col("l_set_id").alias("a"), F.col("set_id").alias("b"))
+
+    known = compared.select(F.col("a").alias("hub"), F.col("b").alias("set_id"), F.lit(True).alias("known"))
+    rows = with_root(postings.join(hubs.select("shingle", F.col("hub.set_id").alias("hub")), "shingle")).join(known, ["hub", "set_id"], "left")
+    rows = rows.select("shingle", "set_id", "n", "m", "root", (F.col("known").isNotNull() | (F.col("hub") == F.col("set_id"))).alias("known"))
+    open_ = rows.groupBy("shingle").agg(F.min("root").alias("low"), F.max("root").alias("high"), F.min("known").alias("all")).filter("low != high and not all").select("shingle")
+    rows = stored(rows.join(open_, "shingle"), "open_postings")
+    met = left(rows.filter("not known").drop("known"), "shingle").join(rows, "shingle").filter("l_root != root and (known or l_set_id < set_id)").filter(_size_fits("n", "l_n"))
+    pair = (F.least("l_set_id", "set_id").alias("a"), F.greatest("l_set_id", "set_id").alias("b"))
+    met = met.groupBy(*pair).agg(F.count("*").alias("met"), F.min(F.least("m", "l_m")).alias("m")).filter("met >= m").select("a", "b")
+    return alike.select(F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b")).unionByName(met).distinct()
 
 
 def near_duplicate_groups(docs: DataFrame) -> DataFrame:
     """doc_id, n_shingles and component_id (the group's smallest doc_id) of every document.
 
     Documents without words are groups of their own, also when there are several of them.
-    Repeated rows belong to one group.
+    Repeated rows belong to one group.  Rows without a doc_id are compared like all others; a
+    group that has only such rows has no component_id.
     """
     small_batches(docs.sparkSession)
     members = stored(_members(docs), "shingle_sets")
@@ -191,9 +236,11 @@ def near_duplicate_groups(docs: DataFrame) -> DataFrame:
     prefixes = _frequent(docs)
     repeated = key_filter(_per_batch_counts(docs, prefixes).filter("n > 1"), "shingle")
     postings = stored(_postings(docs, prefixes, repeated), "postings")
-    links = stored(_similar(_hub_pairs(postings), docs, first_doc), "links")
-    more = _similar(_other_pairs(postings, connected_components(links)), docs, first_doc)
-    roots = connected_components(links.unionByName(more))
+    hubs = stored(_hubs(postings), "hubs")
+    compared = stored(_compared(_hub_pairs(postings, hubs), docs, first_doc), "compared")
+    links = compared.filter("linked").select("a", "b")
+    more = _compared(_other_pairs(postings, hubs, compared, connected_components(links)), docs, first_doc)
+    roots = connected_components(links.unionByName(more.filter("linked").select("a", "b")))
     sets = first_doc.join(roots.withColumnRenamed("node", "set_id"), "set_id", "left").withColumn("root", F.coalesce("root", "set_id"))
     sets = sets.join(sets.groupBy("root").agg(F.min("doc_id").alias("component_id")), "root").select("set_id", "component_id")
     return members.join(sets, "set_id", "left").select("doc_id", "n_shingles", F.coalesce("component_id", "doc_id").alias("component_id"))

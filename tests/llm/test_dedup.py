@@ -1,6 +1,7 @@
 """Near duplicates, repeated passages and repeated lines against brute-force versions."""
 
 import hashlib
+import random
 import re
 from collections import Counter, defaultdict
 
@@ -49,6 +50,33 @@ def test_near_duplicates_that_are_mostly_a_passage_of_many_long_documents(spark)
     assert got[1] == (125, 0)
 
 
+def test_loose_copies_of_one_text(spark):
+    """Copies at all distances from one text, and copies of these; most are linked only through others."""
+    rng = random.Random(8)
+    base = [f"w{i}" for i in range(200)]
+    texts = []
+    for k in range(60):
+        copy = list(base)
+        for i in rng.sample(range(200), rng.randint(0, 16)):
+            copy[i] = f"x{k}-{i}"
+        texts.append(copy)
+        if k % 4 == 0:
+            texts.append(["new" if rng.random() < 0.03 else w for w in copy] + [f"end{k}"] * rng.randint(0, 30))
+    texts = [" ".join(t) for t in texts]
+    rows = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string").repartition(4)
+    got = {r.doc_id: (r.n_shingles, r.component_id) for r in near_duplicate_groups(rows).collect()}
+    assert got == groups_by_brute_force(dict(enumerate(texts)))
+    assert 5 < len({root for _, root in got.values()}) < 60
+
+
+def test_documents_without_an_id_link_others(spark):
+    words = [f"w{i}" for i in range(100)]
+    texts = [(5, words), (None, words[:88]), (9, words[:77]), (None, ["only"] * 3), (None, ["only"] * 3)]
+    rows = spark.createDataFrame([(i, " ".join(t)) for i, t in texts], "doc_id long, text string")
+    got = sorted(((r.doc_id, r.n_shingles, r.component_id) for r in near_duplicate_groups(rows).collect()), key=str)
+    assert got == [(5, 96, 5), (9, 73, 5), (None, 1, None), (None, 1, None), (None, 84, 5)]
+
+
 def test_one_document_of_each_group_keeps_its_columns(spark, docs, by_id):
     kept = one_of_each_group(docs.unionByName(docs.limit(5)).unionByName(docs.limit(1).selectExpr("cast(null as long) doc_id", "* except (doc_id)")))
     assert kept.columns == docs.columns
