@@ -1,4 +1,4 @@
-"""Revenue movement, acquisition cost and references between tables."""
+"""Revenue movement and references between tables."""
 
 from __future__ import annotations
 
@@ -7,13 +7,9 @@ from collections.abc import Mapping, Sequence
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from fintally.functions import parse_text_ts, ratio
-from fintally.functions.numeric import round_half_away
-from fintally.functions.parsing import parse_decimal_text, parse_iso_date
-from fintally.functions.time import month_start
+from fintally.functions import month_start, parse_text_ts
 
 c = F.col
-ACTIVATED_STATUSES = ("active", "past_due", "churned", "suspended")
 
 
 def mrr_movement_by_month(subscriptions: DataFrame) -> DataFrame:
@@ -53,27 +49,6 @@ def mrr_movement_by_month(subscriptions: DataFrame) -> DataFrame:
     return out.select("month", *(c(name).cast("double").alias(f"{name}_mrr_usd") for name in amounts), "paying_orgs")
 
 
-def campaign_acquisition_cost(campaigns: DataFrame, orgs: DataFrame, summary: DataFrame) -> DataFrame:
-    """Spend, organizations won and cost of an activated one, for each row of the campaign catalogue.
-
-    An organization belongs to the campaign it signed up through; repeated rows of one count once.
-    """
-    won = orgs.where("signup_campaign_id is not null").select(c("signup_campaign_id").alias("id"), c("id").alias("org_id")).distinct()
-    known = summary.select("org_id", "mrr_usd", c("account_status").isin(*ACTIVATED_STATUSES).alias("activated"))
-    per_campaign = won.join(known, "org_id", "left").groupBy("id").agg(
-        F.count_distinct("org_id").alias("attributed_orgs"),
-        F.count_distinct(F.when(c("activated"), c("org_id"))).alias("activated_orgs"),
-        round_half_away(F.avg("mrr_usd"), 2).alias("avg_org_mrr_usd"),
-    )
-    rows = campaigns.join(per_campaign, "id", "left").fillna(0, ["attributed_orgs", "activated_orgs"]).withColumn("spend", parse_decimal_text("spend_usd"))
-    return rows.select(
-        c("id").alias("campaign_id"), c("name").alias("campaign_name"), "campaign_type", "channel",
-        parse_iso_date("started_at").alias("campaign_start_date"), parse_iso_date("ended_at").alias("campaign_end_date"),
-        c("spend").alias("spend_usd"), "attributed_orgs", "activated_orgs", "avg_org_mrr_usd",
-        round_half_away(ratio("spend", "activated_orgs"), 2).alias("cac_usd"),
-    )
-
-
 def unmatched_references(tables: Mapping[str, DataFrame], references: Sequence[tuple[str, str, str]]) -> DataFrame:
     """For each (table, column, referenced table): filled rows, rows and distinct keys that point to no id.
 

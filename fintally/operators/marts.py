@@ -103,6 +103,12 @@ def org_summary(
     return joined.select(*ORG_SUMMARY_COLUMNS)
 
 
+#: What the campaign catalogue adds to the campaign mart.
+CATALOGUE_COLUMNS = (
+    "campaign_name", "campaign_type", "channel", "campaign_start_date", "campaign_end_date", "spend_usd", "is_bad_fit_campaign",
+)
+
+
 def campaign_cohort_churn(
     campaigns: DataFrame,
     attributions: DataFrame,

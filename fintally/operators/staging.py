@@ -319,7 +319,7 @@ def stage_marketing_campaigns(campaigns: DataFrame, params: Params) -> DataFrame
 
     Input columns: ``id, name, campaign_type, channel, target_segment, utm_source,
     utm_medium, utm_campaign, budget_usd, spend_usd, signups_count, activated_count,
-    churned_within_90d_count, cac_usd`` (numbers possibly as text) and
+    churned_within_90d_count, cac_usd`` (amounts as decimal text) and
     ``started_at, ended_at`` (date text).  ``churn_rate_90d`` is the rate the source
     reports, unrounded; it is NULL without signups.
     """
@@ -334,12 +334,12 @@ def stage_marketing_campaigns(campaigns: DataFrame, params: Params) -> DataFrame
         "utm_source",
         "utm_medium",
         "utm_campaign",
-        c("budget_usd").try_cast("double").alias("budget_usd"),
-        c("spend_usd").try_cast("double").alias("spend_usd"),
+        parse_decimal_text("budget_usd").alias("budget_usd"),
+        parse_decimal_text("spend_usd").alias("spend_usd"),
         signups.alias("signups_count"),
         c("activated_count").try_cast("bigint").alias("activated_count"),
         churned.alias("churned_within_90d_count"),
-        c("cac_usd").try_cast("double").alias("cac_usd"),
+        parse_decimal_text("cac_usd").alias("cac_usd"),
         F.try_divide(churned.cast("double"), signups).alias("churn_rate_90d"),
         parse_iso_date(c("started_at").cast("string")).alias("campaign_start_date"),
         parse_iso_date(c("ended_at").cast("string")).alias("campaign_end_date"),

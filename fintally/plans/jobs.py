@@ -420,7 +420,7 @@ def all_checked_tables(p: Pipeline, stored: dict[str, DataFrame] | None = None)
             "stg_support_tickets": p.stg_support_tickets,
             "stg_customer_health_scores": p.stg_health_scores,
             "stg_kyc_check_steps": p.stg_kyc_steps,
-            "stg_marketing_campaigns": p.stg_campaigns,
+            "stg_marketing_campaigns": p.campaign_catalogue,
         }
     )
     tables.update(
@@ -543,7 +543,6 @@ REFERENCES = (
     ("chargebacks", "card_transaction_id", "card_transactions"), ("subscriptions", "plan_id", "plans"),
     ("kyc_kyb_check_steps", "kyc_kyb_check_id", "kyc_kyb_checks"),
 )
-CAMPAIGN_TYPES = ("paid_search", "paid_social", "referral", "partner", "outbound", "content")
 
 
 def mrr_movement_by_month(spark: SparkSession, root: str) -> DataFrame:
@@ -554,10 +553,23 @@ def mrr_movement_by_month(spark: SparkSession, root: str) -> DataFrame:
 def campaign_acquisition_cost(spark: SparkSession, root: str) -> DataFrame:
     """What each marketing campaign spent, how many organizations it won and what an activated one cost."""
     p = Pipeline(spark, root)
-    cost = growth.campaign_acquisition_cost(p.src["marketing_campaigns"], p.src["organizations"], p.org_summary)
+    cost = p.campaign_performance().drop("is_bad_fit_campaign", "churned_orgs", "churned_within_90d", "churn_rate_90d")
     return _written(spark, cost, "campaign_acquisition_cost", None, ("campaign_id",))
 
 
+def marketing_build(spark: SparkSession, root: str) -> DataFrame:
+    """Cohort size, early churn, revenue and acquisition cost of each campaign of the catalogue.
+
+    Publishes the staged catalogue as ``stg_marketing_campaigns`` and, as ``campaign_type_failures``,
+    the campaign types outside the declared list; the campaign table is written and read back.
+    """
+    p = Pipeline(spark, root)
+    publish_view(p.campaign_catalogue, "stg_marketing_campaigns")
+    unknown = quality.check_accepted_values(p.campaign_catalogue, "campaign_type", quality.CAMPAIGN_TYPES)
+    publish_view(unknown, "campaign_type_failures")
+    return _written(spark, p.campaign_performance(), "marketing_build", None, ("campaign_id",))
+
+
 def unmatched_references(spark: SparkSession, root: str) -> DataFrame:
     """For every key that points to another table, how many rows point to nothing."""
     p = Pipeline(spark, root)
@@ -573,7 +585,7 @@ def compliance_and_campaign_checks(spark: SparkSession, root: str) -> DataFrame:
     checks += [
         quality.Check(steps, "step_name", "accepted_values", values=quality.KYC_STEP_NAMES),
         quality.Check(steps, "status", "accepted_values", values=quality.KYC_STEP_STATUSES),
-        quality.Check(campaigns, "campaign_type", "accepted_values", values=CAMPAIGN_TYPES),
+        quality.Check(campaigns, "campaign_type", "accepted_values", values=quality.CAMPAIGN_TYPES),
     ]
     report = quality.check_report({name: p.src[name] for name in (steps, campaigns)}, checks)
     return report.select(c("table").alias("table_name"), c("column").alias("column_name"), c("check").alias("check_type"), "failures", "status")

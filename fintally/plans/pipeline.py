@@ -64,6 +64,10 @@ class Pipeline:
     def stg_campaigns(self) -> DataFrame:
         return staging.campaigns_from_signups(self.src["organizations"], self.params)
 
+    @cached_property
+    def campaign_catalogue(self) -> DataFrame:
+        return staging.stage_marketing_campaigns(self.src["marketing_campaigns"], self.params)
+
     # Marts
     @cached_property
     def org_summary(self) -> DataFrame:
@@ -86,6 +90,12 @@ class Pipeline:
             self.stg_campaigns, self.attributions, self.org_summary, self.params
         )
 
+    def campaign_performance(self, org_summary: DataFrame | None = None, attributions: DataFrame | None = None) -> DataFrame:
+        """The campaign mart over the catalogue, with spend and acquisition cost."""
+        return marts.campaign_cohort_churn(
+            self.campaign_catalogue, attributions or self.attributions, org_summary or self.org_summary, self.params, marts.CATALOGUE_COLUMNS
+        )
+
     @cached_property
     def chargeback_rate_by_industry_month(self) -> DataFrame:
         return marts.chargeback_rate_by_industry_month(

@@ -85,6 +85,7 @@ SOURCE_SCHEMAS: dict[str, str] = {
         "utm_medium string, utm_campaign string, budget_usd string, spend_usd string, signups_count string, "
         "activated_count string, churned_within_90d_count string, cac_usd string, started_at string, ended_at string"
     ),
+    "events": "event_id bigint, ts timestamp_ntz, user_id bigint, event_type string, value double, props string",
     "subscription_usage": (
         "id bigint, organization_id bigint, usage_month string, active_users bigint, login_count bigint, "
         "payments_count bigint, features_used bigint"

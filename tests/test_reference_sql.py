@@ -6,8 +6,9 @@ import inspect
 import pytest
 
 from fintally import Params
-from fintally.plans import jobs
-from fintally.plans.reference_sql import reference_sql
+from fintally.plans import behavior, jobs
+from fintally.plans.behavior_sql import behavior_sql
+from fintally.plans.reference_sql import org_summary, reference_sql
 from fintally.streaming import jobs as stream_jobs
 from tests.compare import assert_same_rows, duck
 from tests.conftest import RAW_TABLES, data_dir
@@ -23,6 +24,18 @@ def _run(spark, name, root):
     return fn(spark, root)
 
 
+@pytest.mark.parametrize("folder", ["sf0.01", "odd"])
+@pytest.mark.parametrize("name", sorted(behavior_sql(AS_OF, "")))
+def test_behavior_matches_reference_sql(spark, name, folder):
+    root = data_dir(folder)
+    clock = Params().as_of
+    df = (getattr(behavior, name, None) or getattr(jobs, name))(spark, root)
+    con = duck(root, (*RAW_TABLES, "marketing_campaigns"))
+    expected = con.execute(f"SELECT * FROM ({behavior_sql(clock, org_summary(clock))[name]}) q")
+    assert df.columns == [d[0] for d in con.description]
+    assert_same_rows(df.collect(), expected.fetchall(), df.columns)
+
+
 @pytest.mark.parametrize("folder", ["sf0.01", "odd"])
 @pytest.mark.parametrize("name", NAMES)
 def test_matches_reference_sql(spark, name, folder):
