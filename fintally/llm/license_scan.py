@@ -17,6 +17,8 @@ import re
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from fintally.llm.storage import row_key
+
 #: Phrases that name a license, with their labels.
 PHRASES = {"gnu general public license": "gpl", "apache license": "apache", "cc by": "cc-by", "mit license": "mit"}
 
@@ -117,9 +119,10 @@ def scan_licenses(docs: DataFrame) -> DataFrame:
     ``n_base``, ``first_word``, ``last_word`` and ``base_labels`` are about ``PHRASES`` alone;
     ``labels`` also has those of verified notices.  ``score`` is the largest share of a notice
     found, and at least 0.5 where a phrase stands.  Null and empty texts have no words, no labels
-    and score 0.  Rows with one doc_id share the labels of their notices.
+    and score 0.  Rows with one doc_id share the labels of their notices; rows without one are
+    told apart by their text.
     """
-    spaced = docs.select("doc_id", _spaced(F.col("text")).alias("s"))
+    spaced = docs.select("doc_id", row_key(docs).alias("row_key"), _spaced(F.col("text")).alias("s"))
     padded = F.concat(F.lit(" "), F.col("s"), F.lit(" "))
     any_phrase = "|".join(PHRASES)
     has = F.col("s").rlike(f"(?:^| )(?:{any_phrase})(?= |$)")
@@ -128,17 +131,17 @@ def scan_licenses(docs: DataFrame) -> DataFrame:
     last = before(F.regexp_extract(padded, f"(?s)^(.*) (?:{any_phrase})(?= )", 1))
     counts = {p: F.regexp_count(padded, F.lit(f" {p}(?= )")) for p in PHRASES}
     base = spaced.select(
-        "doc_id",
+        "doc_id", "row_key",
         _count_words(F.col("s")).alias("n_words"),
         F.when(has, sum(counts.values(), F.lit(0))).otherwise(0).cast("long").alias("n_base"),
         F.when(has, first).cast("long").alias("first_word"),
         F.when(has, last).cast("long").alias("last_word"),
         F.when(has, F.array_compact(F.array(*(F.when(n > 0, F.lit(PHRASES[p])) for p, n in counts.items())))).otherwise(F.array().cast("array<string>")).alias("names"),
     )
-    words = spaced.filter("s != '' and doc_id is not null").select("doc_id", F.split("s", " ").alias("words"))
-    found = license_spans(words).groupBy("doc_id").agg(F.collect_set("label").alias("more"), F.max("share").alias("share"))
+    words = spaced.filter("s != ''").select(F.col("row_key").alias("doc_id"), F.split("s", " ").alias("words"))
+    found = license_spans(words).groupBy(F.col("doc_id").alias("row_key")).agg(F.collect_set("label").alias("more"), F.max("share").alias("share"))
     text = lambda labels: F.array_join(F.array_sort(F.array_distinct(labels)), ",")
-    joined = base.join(found, "doc_id", "left")
+    joined = base.join(found, "row_key", "left")
     more = F.coalesce("more", F.array().cast("array<string>"))
     return joined.select(
         "doc_id", "n_words", "n_base", "first_word", "last_word", text(F.col("names")).alias("base_labels"), text(F.concat("names", more)).alias("labels"),

@@ -10,11 +10,12 @@ from __future__ import annotations
 
 from collections.abc import Mapping
 from dataclasses import dataclass, field
+from functools import reduce
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from fintally.llm.storage import stored
+from fintally.llm.storage import row_key, stored
 
 LEVELS = ("domain", "lang", "source")
 
@@ -56,7 +57,8 @@ def leaf_budgets(supply: DataFrame, target: MixTarget) -> DataFrame:
     Siblings with weights w and capacities c get min(c, x * w).  In the order of c / w, the
     level x is the largest of (budget - capacities before) / (weights from here on).
     """
-    nodes = supply.withColumn("room", F.col("tokens") * F.lit(float(target.max_epochs)))
+    wanted = reduce(Column.__and__, (_weight(level, target) > 0 for level in LEVELS))  # others give their ancestors no room
+    nodes = supply.filter(wanted).withColumn("room", F.col("tokens") * F.lit(float(target.max_epochs)))
     total = supply.agg((F.sum("tokens") * F.lit(target.budget_share)).alias("budget"))
     parents, above = total, []
     for depth, level in enumerate(LEVELS):
@@ -103,5 +105,7 @@ def select_mix(sized: DataFrame, target: MixTarget | None = None) -> DataFrame:
 
 
 def mixed_documents(docs: DataFrame, target: MixTarget) -> DataFrame:
-    """The selected documents, each once, with all their columns."""
-    return docs.join(select_mix(by_length(docs), target).select("doc_id").distinct(), "doc_id", "left_semi").select(docs.columns)
+    """The selected documents, each once, with all their columns; those without an id are told apart by text."""
+    sized = by_length(docs.select(row_key(docs).alias("doc_id"), "text", "lang", "source"))
+    taken = select_mix(sized, target).select("doc_id").distinct()
+    return docs.join(taken, row_key(docs) == taken["doc_id"], "left_semi")

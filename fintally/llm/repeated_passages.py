@@ -73,7 +73,8 @@ def without_repeated_passages(docs: DataFrame) -> DataFrame:
     """doc_id, n_words, n_removed, kept_sha256, kept_text and the removed factors of every document.
 
     Kept words are joined by one blank.  Null and empty texts have no words and an empty kept
-    text.  Rows with one doc_id are each parsed against the other documents and themselves.
+    text.  Rows with one doc_id are each parsed against the other documents and themselves.  Rows
+    without a doc_id have no place in the order: they stay whole, and nothing repeats them.
     """
     small_batches(docs.sparkSession)
     repeated = _repeated_anchors(docs)
@@ -95,12 +96,12 @@ def without_repeated_passages(docs: DataFrame) -> DataFrame:
     first = index.groupBy("doc_id").agg(F.collect_list("phrase").alias("first_here"))
 
     @F.pandas_udf("n_words long, n_removed long, kept_sha256 string, kept_text string, factors array<struct<start:int,end:int>>")
-    def parsed(texts: pd.Series, firsts: pd.Series) -> pd.DataFrame:
+    def parsed(texts: pd.Series, firsts: pd.Series, named: pd.Series) -> pd.DataFrame:
         out = []
-        for text, here, (_, parts, own) in zip(texts, firsts, hashed(texts, ANCHOR_WORDS, PHRASE_WORDS), strict=True):
+        for text, here, placed, (_, parts, own) in zip(texts, firsts, named, hashed(texts, ANCHOR_WORDS, PHRASE_WORDS), strict=True):
             words = words_of(text)
             starts = np.empty(0, np.int64)
-            if len(own):
+            if placed and len(own):
                 places = np.flatnonzero(repeated.has(phrase_anchors(parts)))
                 keys, at = np.unique(own[places], return_index=True)  # at: where a phrase begins for the first time
                 new = at[np.isin(keys, np.asarray(here, np.int64).view(np.uint64))] if here is not None else []
@@ -115,4 +116,4 @@ def without_repeated_passages(docs: DataFrame) -> DataFrame:
         return pd.DataFrame(out, columns=["n_words", "n_removed", "kept_sha256", "kept_text", "factors"])
 
     joined = docs.select("doc_id", "text").join(first, "doc_id", "left")
-    return joined.select("doc_id", parsed("text", "first_here").alias("p")).select("doc_id", "p.*")
+    return joined.select("doc_id", parsed("text", "first_here", F.col("doc_id").isNotNull()).alias("p")).select("doc_id", "p.*")

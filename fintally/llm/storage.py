@@ -3,7 +3,7 @@
 from __future__ import annotations
 
 import numpy as np
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from fintally.session import new_run_dir
@@ -31,6 +31,11 @@ def stored(df: DataFrame, name: str) -> DataFrame:
     return df.sparkSession.read.schema(df.schema).parquet(path)
 
 
+def row_key(docs: DataFrame) -> Column:
+    """What tells documents apart: the doc_id, or without one a checksum of the text."""
+    return F.coalesce(docs["doc_id"].cast("string"), F.md5(docs["text"]))
+
+
 class KeyFilter:
     """A bitmap of 64-bit keys: never misses a key it was built from, may let others pass.
 

@@ -154,3 +154,10 @@ def test_empty_tables(spark, no_docs):
     index = LineIndex(spark)
     index.insert(no_docs)
     assert index.dedup(no_docs).count() == 0
+
+
+def test_texts_without_an_id_keep_their_passages(spark):
+    text = " ".join(f"w{i}" for i in range(30))
+    rows = spark.createDataFrame([(None, text), (3, text), (5, text)], "doc_id long, text string")
+    got = sorted(((r.doc_id, r.n_removed) for r in without_repeated_passages(rows).collect()), key=str)
+    assert got == [(3, 0), (5, 30), (None, 0)]

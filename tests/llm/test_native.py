@@ -76,3 +76,32 @@ def test_epochs_repeat_documents_and_budgets_are_met(spark, docs, no_docs):
     assert mix.groupBy("doc_id", "epoch").count().filter("count > 1").isEmpty()
     assert mixing.mixed_documents(docs, mixing.MixTarget()).columns == docs.columns
     assert mixing.select_mix(mixing.by_length(no_docs)).count() == 0
+
+
+def test_short_items_and_longer_names(spark):
+    route = "The express from {} to {} was late again today because of heavy snow on the line"
+    items = [(1, "What is the capital of France?"), (2, "yes"), (3, "3 + 4 + 5 + 6 + 7 + 8 + 9 = 42"), (4, route.format("Berlin", "Paris"))]
+    texts = [
+        (10, "so what is the capital of France, they asked"), (11, "what is the capital of Spain yes"), (12, "3+4+5 and 6"), (13, "first 3 + 4 + 5 + 6 + 7 + 8 + 9 = 42 then"),
+        (None, "And " + route.format("New York City", "Rome")), (None, "a clean text"), (None, None),
+    ]
+    docs = spark.createDataFrame(texts, "doc_id long, text string")
+    benchmark = spark.createDataFrame(items, "item_id long, text string")
+    assert sorted(((r.doc_id, r.item_id) for r in decontamination.leaks(docs, benchmark).collect()), key=str) == [(10, 1), (13, 3), (None, 4)]
+    kept = decontamination.without_leaks(docs, benchmark)
+    assert sorted((r.doc_id for r in kept.collect()), key=str) == [11, 12, None, None]
+
+
+def test_documents_without_an_id_are_mixed_and_scanned(spark):
+    rows = [(None, "one two three", "en", "a"), (None, NOTICE, "en", "a"), (None, None, "en", "a"), (1, "four", "en", "b")]
+    docs = spark.createDataFrame(rows, "doc_id long, text string, lang string, source string")
+    assert mixing.mixed_documents(docs, mixing.MixTarget(budget_share=1.0, max_epochs=1)).count() == 3
+    assert sorted(r.labels for r in license_scan.scan_licenses(docs).collect()) == ["", "", "", "apache-2.0"]
+
+
+def test_a_leaf_of_weight_0_gives_its_parent_no_room(spark):
+    rows = [(i, 10, "long", "en", s) for i, s in enumerate("ab" * 10)] + [(100 + i, 10, "short", "en", "a") for i in range(30)]
+    docs = spark.createDataFrame(rows, "doc_id long, tokens long, domain string, lang string, source string")
+    target = mixing.MixTarget(budget_share=0.6, max_epochs=1, weights={"source": {"b": 0.0}})
+    taken = {(r.domain, r.source): r.n for r in mixing.select_mix(docs, target).groupBy("domain", "source").agg(F.sum("taken").alias("n")).collect()}
+    assert taken == {("long", "a"): 100, ("short", "a"): 200}
