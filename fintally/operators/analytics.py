@@ -162,35 +162,24 @@ def health_band_mix_by_week(stg_health: DataFrame) -> DataFrame:
     )
 
 
-def payments_current_state(payments: DataFrame) -> DataFrame:
-    """One current row per payment id from raw deliveries, preferring the latest completion.
-
-    Among deliveries of one id, the one with the latest parseable ``completed_at``
-    wins; when none has one, the deliveries are exact repeats and any will do.  The
-    winner is the maximum of a struct led by the completion time (NULL sorts
-    lowest), which is an associative aggregate: merging old and new deliveries in any
-    order gives the same row, and partial aggregation folds repeats before the
-    shuffle.
+#: How deliveries of one payment merge: the latest completion wins, and all are counted.
+PAYMENT_MERGES = {"version": F.max, "deliveries": F.sum}
+
+
+def payment_versions(payments: DataFrame) -> DataFrame:
+    """The raw deliveries of payments as rows to merge by id with ``PAYMENT_MERGES``.
+
+    Among deliveries of one id, the one with the latest parseable ``completed_at`` wins; when none
+    has one, the deliveries are exact repeats and any will do.  The winner is the maximum of a
+    struct led by the completion time (NULL sorts lowest), so deliveries may come in any order.
     """
-    versions = payments.select(
-        "id",
-        F.struct(
-            parse_text_ts("completed_at").alias("completed_at"),
-            c("status"),
-            c("organization_id"),
-            c("amount_usd"),
-        ).alias("v"),
-    )
-    return versions.groupBy("id").agg(
-        F.max("v").alias("v"), F.count(F.lit(1)).alias("deliveries")
-    ).select(
-        "id",
-        "v.organization_id",
-        "v.status",
-        "v.amount_usd",
-        "v.completed_at",
-        "deliveries",
-    )
+    version = F.struct(parse_text_ts("completed_at").alias("completed_at"), "status", "organization_id", "amount_usd")
+    return payments.select("id", version.alias("version"), F.lit(1).cast("bigint").alias("deliveries"))
+
+
+def payment_rows(merged: DataFrame) -> DataFrame:
+    """The merged versions as a payments table, one current row per id."""
+    return merged.select("id", "version.organization_id", "version.status", "version.amount_usd", "version.completed_at", "deliveries")
 
 
 def top_merchants_by_card_volume(stg_txns: DataFrame, orgs: DataFrame, top_n: int = 100) -> DataFrame:

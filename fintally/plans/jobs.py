@@ -19,6 +19,7 @@ from fintally.operators import analytics, blocks, churn_model, growth, marts, me
 from fintally.plans.pipeline import Pipeline
 from fintally.session import new_run_dir
 from fintally.sources import publish_view, write_table
+from fintally.streaming.merged_table import MergedTable
 
 c = F.col
 
@@ -395,6 +396,9 @@ def assert_campaign_churn_elevated(spark: SparkSession, root: str) -> DataFrame:
 def check_report(spark: SparkSession, root: str) -> DataFrame:
     """Every declared check on raw tables, staging views and marts, with severity and status."""
     p = Pipeline(spark, root)
+    # Both feed several branches of the report: build them once.
+    p.org_summary = _written(spark, p.org_summary, "org_summary", None, ())
+    p.chargeback_rate_by_industry_month = _written(spark, p.chargeback_rate_by_industry_month, "chargeback_rates", None, ())
     tables = all_checked_tables(p)
     return quality.check_report(tables, evaluate_on=quality.STAGED_FROM_RAW, assertions=business_assertions(p, tables))
 
@@ -487,7 +491,18 @@ def health_band_mix_by_week(spark: SparkSession, root: str) -> DataFrame:
 
 def payments_current_state(spark: SparkSession, root: str) -> DataFrame:
     """One current row per payment id from the raw deliveries."""
-    return analytics.payments_current_state(Pipeline(spark, root).src["payments"])
+    return merge_payments(Pipeline(spark, root).src["payments"], new_run_dir(spark, "payments_current_state"))
+
+
+def merge_payments(deliveries: DataFrame, path: str, batch: int = 0) -> DataFrame:
+    """Merge new deliveries into the current payments table at ``path``, and return that.
+
+    Number the batches upwards: one that is merged again after a stop counts once.
+    """
+    table = MergedTable(path, ("id",), analytics.PAYMENT_MERGES)
+    table.add(analytics.payment_versions(deliveries), batch)
+    table.compact(deliveries.sparkSession)
+    return analytics.payment_rows(table.current(deliveries.sparkSession))
 
 
 def top_merchants_by_card_volume(spark: SparkSession, root: str) -> DataFrame:

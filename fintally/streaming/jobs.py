@@ -1,38 +1,36 @@
 """Streaming jobs: marts kept current from the raw tables read as streams.
 
-Each job reads its raw table with the file stream source (files in arrival order),
-stages it with the same column functions as the batch jobs, aggregates with a
-stateful streaming aggregation and records each micro-batch's changed groups in a
-:class:`ChangeLogTable`.  Progress and aggregation state live in a checkpoint, so a
-stopped job restarts where it left off without losing or double counting rows.
-Because the aggregates are exact sums and counts over every row (repeats and late
-rows included), the final table equals the batch job's result.
-
-The aggregation state holds one entry per output group, the size of the mart
-itself; for the payment upsert that is one entry per payment id, for which the
-RocksDB state store provider is selected.
+Each job reads its raw table with the file stream source (files in arrival order), stages each
+micro-batch with the same column functions as the batch jobs, aggregates it, and merges the result
+into a :class:`MergedTable`.  The table itself is the state: the checkpoint only remembers which
+files were read, and a batch that is repeated after a failure counts once.  Because the aggregates
+are sums, counts and maxima over every row (repeats and late rows included), the table equals the
+batch job's result.
 """
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Callable, Mapping
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from fintally.config import Params
-from fintally.operators import staging
+from fintally.operators import alerts, staging
+from fintally.operators.analytics import PAYMENT_MERGES, payment_rows, payment_versions
 from fintally.session import new_run_dir, use_utc
 from fintally.sources.schemas import SOURCE_SCHEMAS
-from fintally.functions import parse_text_ts
 from fintally.sources.tables import read_source, sized_broadcast
-from fintally.streaming.changelog import ChangeLogTable
+from fintally.streaming.merged_table import COMPACT_AFTER, MergedTable
 
 c = F.col
 
+#: Bytes of new files that one micro-batch takes at most (but always a whole file).
+BATCH_BYTES = 64 << 30
 
-def read_stream(spark: SparkSession, root: str, name: str, files_per_batch: int = 1) -> DataFrame:
+
+def read_stream(spark: SparkSession, root: str, name: str, bytes_per_batch: int = BATCH_BYTES) -> DataFrame:
     """Raw table ``name`` under ``root`` as a stream of its files, oldest first.
 
     The path is given as a one-character glob so that it matches both a single
@@ -41,7 +39,7 @@ def read_stream(spark: SparkSession, root: str, name: str, files_per_batch: int
     path = f"{root.rstrip('/')}/{name}.parque[t]"
     return (
         spark.readStream.schema(SOURCE_SCHEMAS[name])
-        .option("maxFilesPerTrigger", files_per_batch)
+        .option("maxBytesPerTrigger", bytes_per_batch)
         .parquet(path)
     )
 
@@ -60,20 +58,19 @@ class StreamRun:
 
 
 def run_until_caught_up(
-    aggregated: DataFrame, keys: Sequence[str], run: StreamRun, query_name: str | None = None
-) -> ChangeLogTable:
-    """Process every file available now, then stop; rerun with the same ``run`` to resume."""
-    table = ChangeLogTable(run.table, keys)
-    writer = (
-        aggregated.writeStream.outputMode("update")
-        .foreachBatch(lambda df, batch_id: table.append(df, batch_id))
-        .option("checkpointLocation", run.checkpoint)
-        .trigger(availableNow=True)
-    )
-    if query_name:
-        writer = writer.queryName(query_name)
+    stream: DataFrame, aggregate: Callable[[DataFrame], DataFrame], keys: tuple[str, ...], merges: Mapping[str, Callable[[str], Column]], run: StreamRun
+) -> DataFrame:
+    """Merge every file available now into the table, compact it and return it; rerun with the same ``run`` to go on."""
+    table = MergedTable(run.table, keys, merges)
+
+    def merge(rows: DataFrame, batch: int) -> None:
+        table.add(aggregate(rows), batch)
+        table.compact(rows.sparkSession, after=COMPACT_AFTER)
+
+    writer = stream.writeStream.foreachBatch(merge).option("checkpointLocation", run.checkpoint).trigger(availableNow=True)
     writer.start().awaitTermination()
-    return table
+    table.compact(stream.sparkSession)
+    return table.current(stream.sparkSession)
 
 
 SUPPORT_STREAM_KEYS = ("ticket_week", "feature_area", "category", "sub_category", "priority", "channel")
@@ -121,86 +118,67 @@ def card_interchange_aggregation(txns: DataFrame, processors: DataFrame) -> Data
     )
 
 
-def payments_current_state_aggregation(payments: DataFrame) -> DataFrame:
-    """Per payment id: delivery count and the delivery with the latest completion time.
-
-    The maximum of a struct led by the parsed completion time is order-independent,
-    so deliveries may arrive in any order.
-    """
-    versions = payments.select(
-        "id",
-        F.struct(
-            parse_text_ts("completed_at").alias("completed_at"),
-            c("status"),
-            c("organization_id"),
-            c("amount_usd"),
-        ).alias("v"),
-    )
-    return versions.groupBy("id").agg(F.max("v").alias("v"), F.count(F.lit(1)).alias("deliveries"))
-
-
-def _rocksdb_state(spark: SparkSession) -> None:
-    # Large keyed state (one entry per payment id) belongs in RocksDB, off the JVM heap.
-    spark.conf.set(
-        "spark.sql.streaming.stateStore.providerClass",
-        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider",
-    )
-
-
 def support_tickets_by_feature_week_stream(
-    spark: SparkSession, root: str, run: StreamRun | None = None, files_per_batch: int = 1
+    spark: SparkSession, root: str, run: StreamRun | None = None, bytes_per_batch: int = BATCH_BYTES
 ) -> DataFrame:
     """Weekly support ticket counts kept current from the ticket stream."""
     use_utc(spark)
     run = run or StreamRun.fresh(spark, "support_tickets_by_feature_week_stream")
-    agg = support_tickets_by_feature_week_aggregation(read_stream(spark, root, "support_tickets", files_per_batch), Params())
-    table = run_until_caught_up(agg, SUPPORT_STREAM_KEYS, run)
-    return table.current(spark).select(*SUPPORT_STREAM_KEYS, "ticket_count", "resolved_count", "sla_breached_count")
+    counts = ("ticket_count", "resolved_count", "sla_breached_count")
+    tickets = read_stream(spark, root, "support_tickets", bytes_per_batch)
+    aggregate = lambda rows: support_tickets_by_feature_week_aggregation(rows, Params())
+    return run_until_caught_up(tickets, aggregate, SUPPORT_STREAM_KEYS, dict.fromkeys(counts, F.sum), run).select(*SUPPORT_STREAM_KEYS, *counts)
 
 
 def approved_sales_by_industry_month_stream(
-    spark: SparkSession, root: str, run: StreamRun | None = None, files_per_batch: int = 1
+    spark: SparkSession, root: str, run: StreamRun | None = None, bytes_per_batch: int = BATCH_BYTES
 ) -> DataFrame:
     """Monthly approved card sales per industry kept current from the card stream."""
     use_utc(spark)
     run = run or StreamRun.fresh(spark, "approved_sales_by_industry_month_stream")
-    agg = approved_sales_by_industry_month_aggregation(
-        read_stream(spark, root, "card_transactions", files_per_batch),
-        read_source(spark, root, "organizations"),
-        sized_broadcast(read_source(spark, root, "industries")),
-    )
-    table = run_until_caught_up(agg, ("txn_month", "industry_id"), run)
-    return table.current(spark).select(
-        "txn_month", "industry_id", c("approved_sale_count").cast("bigint"), "sale_volume_usd"
-    )
+    orgs, industries = read_source(spark, root, "organizations"), sized_broadcast(read_source(spark, root, "industries"))
+    keys, amounts = ("txn_month", "industry_id"), ("approved_sale_count", "sale_volume_usd")
+    txns = read_stream(spark, root, "card_transactions", bytes_per_batch)
+    aggregate = lambda rows: approved_sales_by_industry_month_aggregation(rows, orgs, industries)
+    return run_until_caught_up(txns, aggregate, keys, dict.fromkeys(amounts, F.sum), run).select(*keys, *amounts)
 
 
 def card_interchange_stream(
-    spark: SparkSession, root: str, run: StreamRun | None = None, files_per_batch: int = 1
+    spark: SparkSession, root: str, run: StreamRun | None = None, bytes_per_batch: int = BATCH_BYTES
 ) -> DataFrame:
     """Monthly card volume and interchange per processor kept current from the card stream."""
     use_utc(spark)
     run = run or StreamRun.fresh(spark, "card_interchange_stream")
-    agg = card_interchange_aggregation(
-        read_stream(spark, root, "card_transactions", files_per_batch),
-        sized_broadcast(read_source(spark, root, "processors")),
-    )
-    table = run_until_caught_up(agg, ("txn_month", "processor_name"), run)
-    return table.current(spark).select(
-        "txn_month", "processor_name", c("txn_count").cast("bigint"), "volume_usd",
-        "total_interchange_usd", c("declined_count").cast("bigint"),
-    )
+    processors = sized_broadcast(read_source(spark, root, "processors"))
+    keys, amounts = ("txn_month", "processor_name"), ("txn_count", "volume_usd", "total_interchange_usd", "declined_count")
+    txns = read_stream(spark, root, "card_transactions", bytes_per_batch)
+    aggregate = lambda rows: card_interchange_aggregation(rows, processors)
+    return run_until_caught_up(txns, aggregate, keys, dict.fromkeys(amounts, F.sum), run).select(*keys, *amounts)
 
 
 def payments_current_state_stream(
-    spark: SparkSession, root: str, run: StreamRun | None = None, files_per_batch: int = 1
+    spark: SparkSession, root: str, run: StreamRun | None = None, bytes_per_batch: int = BATCH_BYTES
 ) -> DataFrame:
     """One current row per payment id, upserted from the payment delivery stream."""
     use_utc(spark)
     run = run or StreamRun.fresh(spark, "payments_current_state_stream")
-    _rocksdb_state(spark)
-    agg = payments_current_state_aggregation(read_stream(spark, root, "payments", files_per_batch))
-    table = run_until_caught_up(agg, ("id",), run)
-    return table.current(spark).select(
-        "id", "v.organization_id", "v.status", "v.amount_usd", "v.completed_at", "deliveries"
-    )
+    deliveries = read_stream(spark, root, "payments", bytes_per_batch)
+    return payment_rows(run_until_caught_up(deliveries, payment_versions, ("id",), PAYMENT_MERGES, run))
+
+
+def chargeback_alerts_stream(
+    spark: SparkSession, root: str, run: StreamRun | None = None, bytes_per_batch: int = BATCH_BYTES
+) -> DataFrame:
+    """Alerts on merchants whose disputes cross the allowed share of their sales, as both stream in.
+
+    Sales and disputes are each merged into a table of their own, every event once.  Alerts follow
+    from these tables, so late rows add the alerts that were missing and withdraw those they disprove.
+    """
+    use_utc(spark)
+    run = run or StreamRun.fresh(spark, "chargeback_alerts_stream")
+    seen = []
+    for name, events in (("card_transactions", alerts.sale_events), ("chargebacks", alerts.dispute_events)):
+        once = lambda rows, events=events: events(rows).withColumn("copies", F.lit(1))
+        part = StreamRun(f"{run.checkpoint}/{name}", f"{run.table}/{name}")
+        seen.append(run_until_caught_up(read_stream(spark, root, name, bytes_per_batch), once, ("org_id", "at", "id"), {"copies": F.sum}, part))
+    return alerts.chargeback_alerts(*seen)

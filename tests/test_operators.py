@@ -266,7 +266,7 @@ def test_check_report_finds_planted_problems(spark):
     assert report[("account_status", "accepted_values")].status == "warn"
 
 
-def test_current_state_prefers_latest_completion(spark):
+def test_current_state_prefers_latest_completion(spark, tmp_path):
     pay = raw(spark, "payments", [
         {"id": 1, "status": "processing", "completed_at": None, "amount_usd": 5.0},
         {"id": 1, "status": "completed", "completed_at": "2025-01-02 00:00:00", "amount_usd": 5.0},
@@ -274,9 +274,9 @@ def test_current_state_prefers_latest_completion(spark):
         {"id": 2, "status": "processing", "completed_at": None},
         {"id": 2, "status": "processing", "completed_at": None},
     ])
-    from fintally.operators import analytics
+    from fintally.plans.jobs import merge_payments
 
-    got = {r.id: r for r in analytics.payments_current_state(pay).collect()}
+    got = {r.id: r for r in merge_payments(pay, str(tmp_path / "payments")).collect()}
     assert (got[1].status, got[1].completed_at, got[1].deliveries) == ("completed", dt.datetime(2025, 1, 2), 3)
     assert (got[2].status, got[2].deliveries) == ("processing", 2)
 

@@ -29,7 +29,8 @@ def _run(spark, name, root):
 def test_behavior_matches_reference_sql(spark, name, folder):
     root = data_dir(folder)
     clock = Params().as_of
-    df = (getattr(behavior, name, None) or getattr(jobs, name))(spark, root)
+    (module,) = (m for m in (behavior, jobs, stream_jobs) if hasattr(m, name))
+    df = getattr(module, name)(spark, root)
     con = duck(root, (*RAW_TABLES, "marketing_campaigns"))
     expected = con.execute(f"SELECT * FROM ({behavior_sql(clock, org_summary(clock))[name]}) q")
     assert df.columns == [d[0] for d in con.description]

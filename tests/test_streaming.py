@@ -6,11 +6,14 @@ import tempfile
 
 from pyspark.sql import functions as F
 
+from fintally.operators.analytics import PAYMENT_MERGES
 from fintally.plans import jobs
 from fintally.sources import read_source
 from fintally.streaming import jobs as stream_jobs
 from fintally.streaming.jobs import StreamRun
+from fintally.streaming.merged_table import MergedTable
 from tests.compare import assert_same_rows
+from tests.rows import raw
 
 
 def _same(a, b):
@@ -71,8 +74,31 @@ def test_payment_upsert_restarts_without_double_counting(spark, odd):
     # Second delivery: the other half; the restarted job replays the lost batch, then continues.
     for slot in (2, 3):
         _deliver(raw, landing, "payments", slot, slot + 1, 4)
-    resumed = stream_jobs.payments_current_state_stream(spark, landing, run=run)
+    resumed = stream_jobs.payments_current_state_stream(spark, landing, run=run, bytes_per_batch=1)
     _same(resumed, jobs.payments_current_state(spark, odd))
+    _one_stored_row_per_id(spark, run.table)
+
+
+def _one_stored_row_per_id(spark, path):
+    table = MergedTable(path, ("id",), PAYMENT_MERGES)
+    (folder,) = table.stored_in(spark)
+    stored = spark.read.parquet(folder)
+    assert stored.count() == stored.select("id").distinct().count() > 0
+    assert folder not in table.replaced(spark) and table.replaced(spark)
+
+
+def test_payments_merged_in_batches_equal_one_run(spark, odd):
+    path = tempfile.mkdtemp(prefix="run-", dir="/tmp")
+    payments = read_source(spark, odd, "payments")
+    part = lambda n: payments.where(F.pmod(F.xxhash64("id", "status"), F.lit(3)) == n)
+    jobs.merge_payments(part(0), path, batch=0)
+    jobs.merge_payments(part(1), path, batch=1)
+    jobs.merge_payments(part(1), path, batch=1)  # again, after a stop
+    half_written = f"{path}/batches/2-lost"
+    part(2).limit(3).write.parquet(half_written)
+    os.remove(f"{half_written}/_SUCCESS")
+    _same(jobs.merge_payments(part(2), path, batch=2), jobs.payments_current_state(spark, odd))
+    _one_stored_row_per_id(spark, path)
 
 
 def test_support_stream_restart_counts_late_and_repeated_rows_once(spark, odd):
@@ -86,3 +112,18 @@ def test_support_stream_restart_counts_late_and_repeated_rows_once(spark, odd):
     resumed = stream_jobs.support_tickets_by_feature_week_stream(spark, landing, run=run)
     batch = jobs.support_tickets_by_feature_week(spark, odd).select(*resumed.columns)
     _same(resumed, batch)
+
+
+def test_late_disputes_add_and_late_sales_withdraw_alerts(spark):
+    landing, run_dir = (tempfile.mkdtemp(prefix="run-", dir="/tmp") for _ in range(2))
+    run = StreamRun(checkpoint=f"{run_dir}/checkpoint", table=f"{run_dir}/table")
+    sale = {"transaction_type": "sale", "outcome": "approved"}
+
+    def deliver(disputes, sales):
+        raw(spark, "chargebacks", [{"id": i, "organization_id": org, "received_at": f"2025-03-{day} 00:00:00"} for i, org, day in disputes]).coalesce(1).write.mode("append").parquet(f"{landing}/chargebacks.parquet")
+        raw(spark, "card_transactions", [{**sale, "id": i, "organization_id": org, "created_at": f"2025-03-{day} 00:00:00"} for i, org, day in sales]).coalesce(1).write.mode("append").parquet(f"{landing}/card_transactions.parquet")
+        return {(r.org_id, r.alert_at.day): (r.disputes, r.approved_sales) for r in stream_jobs.chargeback_alerts_stream(spark, landing, run=run).collect()}
+
+    assert deliver([(1, 1, "10"), (2, 1, "11"), (3, 1, "12"), (4, 2, "01"), (5, 2, "30")], [(1, 1, "01")]) == {(1, 12): (3, 1)}
+    # A dispute of merchant 2 was missing; merchant 1 had 300 more sales, the repeated ones not counted.
+    assert deliver([(6, 2, "31"), (1, 1, "10")], [(i, 1, "02") for i in [*range(2, 302), 2, 3]]) == {(2, 31): (3, 0)}
