@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from fintally.config import Params
-from fintally.operators import active_payers, behavior, matching
+from fintally.operators import active_payers, behavior, matching, network
 from fintally.plans.pipeline import Pipeline
 from fintally.session import new_run_dir
 from fintally.sources import write_table
@@ -38,6 +38,11 @@ def payment_volume_anomalies(spark: SparkSession, root: str) -> DataFrame:
     return behavior.payment_volume_anomalies(Pipeline(spark, root).src["card_transactions"])
 
 
+def payment_network_rank(spark: SparkSession, root: str) -> DataFrame:
+    """Which organizations and counterparties the payment network depends on."""
+    return network.payment_network_rank(Pipeline(spark, root).src["payments"])
+
+
 def event_sessions(spark: SparkSession, root: str) -> DataFrame:
     """How long users work at a stretch, by day."""
     return behavior.event_sessions(Pipeline(spark, root).src["events"])

@@ -8,7 +8,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from fintally import Params
-from fintally.operators import active_payers, behavior, matching
+from fintally.operators import active_payers, behavior, matching, network
 from fintally.plans import jobs
 from fintally.plans.behavior import refund_allocation
 from fintally.plans.pipeline import Pipeline
@@ -173,3 +173,28 @@ def test_campaign_spend_and_acquisition_cost(spark):
 def test_marketing_build_reports_unknown_campaign_types(spark):
     assert jobs.marketing_build(spark, data_dir("odd")).count() == spark.read.parquet(data_dir("odd") + "/marketing_campaigns.parquet").count()
     assert [r.value for r in spark.table("campaign_type_failures").collect()] == ["event"]
+
+
+def test_network_ranks_solve_their_equation(spark):
+    rng = random.Random(9)
+    rows = [
+        {"id": i, "organization_id": rng.randrange(8), "counterparty_id": rng.randrange(12), "direction": rng.choice(["outbound", "outbound", "inbound"]), "status": "completed", "amount_usd": rng.randrange(1, 900) / 10}
+        for i in range(60)
+    ]
+    odd = [{**rows[0], "amount_usd": 0.05}, {**rows[1], "id": 99, "status": "failed"}, {**rows[1], "id": 98, "counterparty_id": None}, {**rows[1], "id": 97, "amount_usd": None}]
+    got = {(r.party_type[0], r.party_id): (r.rank, r.received_usd) for r in network.payment_network_rank(raw(spark, "payments", rows + odd)).collect()}
+    flows = defaultdict(float)
+    for r in rows:
+        pair = (("o", r["organization_id"]), ("c", r["counterparty_id"]))
+        flows[pair if r["direction"] == "outbound" else pair[::-1]] += r["amount_usd"]
+    paid, received = defaultdict(float), defaultdict(float)
+    for (payer, payee), usd in flows.items():
+        paid[payer] += usd
+        received[payee] += usd
+    assert set(got) == {party for pair in flows for party in pair} and sum(rank for rank, _ in got.values()) == pytest.approx(1)
+    idle = sum(rank for party, (rank, _) in got.items() if party not in paid)
+    for party, (rank, usd) in got.items():
+        passed = sum(got[payer][0] * amount / paid[payer] for (payer, payee), amount in flows.items() if payee == party)
+        assert rank == pytest.approx(0.15 / len(got) + 0.85 * (passed + idle / len(got)), rel=1e-6)
+        assert usd == pytest.approx(received[party])
+    assert network.payment_network_rank(raw(spark, "payments", [])).count() == 0
