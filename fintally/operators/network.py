@@ -48,15 +48,18 @@ def payment_network_rank(payments: DataFrame) -> DataFrame:
 
     flows = stored(payment_flows(payments))
     paid = flows.groupBy("payer").agg(F.sum("usd").alias("paid"))
-    shares = stored(flows.join(paid, "payer").select("payer", "payee", (DAMPING * c("usd") / c("paid")).alias("share")))
     received = flows.select(c("payee").alias("party"), "usd").unionByName(flows.select(c("payer").alias("party"), F.lit(0.0).alias("usd")))
     received = stored(received.groupBy("party").agg(F.sum("usd").alias("received_usd")))
+    shares = flows.join(paid, "payer").select("payer", "payee", (DAMPING * c("usd") / c("paid")).alias("share"), F.lit(0.0).alias("kept"))
+    # Each party also hands itself what it has so far, so that a step reads the ranks only once.
+    shares = stored(shares.unionByName(received.select(c("party").alias("payer"), c("party").alias("payee"), F.lit(0.0).alias("share"), F.lit(1.0).alias("kept"))))
     ranks = received.select("party", F.lit(1.0).alias("moving"), F.lit(1.0).alias("total"))
     while True:
         for _ in range(STEPS):
-            moved = shares.join(ranks.where("moving > 0"), c("payer") == c("party")).select(c("payee").alias("party"), (c("share") * c("moving")).alias("moving"))
-            kept = ranks.select("party", F.lit(0.0).alias("moving"), "total")
-            ranks = moved.withColumn("total", c("moving")).unionByName(kept).groupBy("party").agg(F.sum("moving").alias("moving"), F.sum("total").alias("total"))
+            moved = c("share") * c("moving")
+            ranks = shares.join(ranks, c("payer") == c("party")).groupBy(c("payee").alias("party")).agg(
+                F.sum(moved).alias("moving"), F.sum(moved + c("kept") * c("total")).alias("total")
+            )
         ranks = stored(ranks)
         moving, total = ranks.agg(F.sum("moving"), F.sum("total")).first()
         if not total or moving <= TOLERANCE * total:
