@@ -24,7 +24,6 @@ import struct
 import zlib
 from collections.abc import Iterator
 from functools import lru_cache
-from itertools import islice
 
 import numpy as np
 import pandas as pd
@@ -45,7 +44,8 @@ SCHEMA = (
 )
 _LOW = np.uint64(1 << 31)
 _WORD = np.uint64(32)
-_MAX_KEPT_WORDS = 250_000
+_END = END_ID.to_bytes(4, "little")
+_MAX_KEPT_WORDS = 200_000
 
 
 def _packed(ids: list[int]) -> bytes:
@@ -53,72 +53,81 @@ def _packed(ids: list[int]) -> bytes:
 
 
 class WordEncoder(dict):
-    """The ids of each distinct blank-free word, as little-endian uint32, encoded once per worker.
+    """The ids of each distinct blank-free word, as little-endian uint32, encoded once while in use.
 
     Joined, they are the ids of the whole text, for a tokenizer that drops white space.  Words go
     through the tokenizer's own normalizer, splitter and model.  Most words are Latin letters,
-    whose spelling for the model is looked up letter by letter, so they need only the last.
+    digits and ASCII marks, whose parts and spelling for the model follow from their characters,
+    so they need only the last.
+
+    Words last used before the latest ``_MAX_KEPT_WORDS`` new ones are forgotten.
     """
 
     _LATIN = "a-zA-Z\u00c0-\u00d6\u00d8-\u00f6\u00f8-\u00ff"
-    _PLAIN = re.compile(f"([{_LATIN}]+)([.,]?)")
+    _MARKS = "!\"#$%&()*+,-./:;=>?@[\\]^_`{|}~"  # no apostrophe, which may join letters, and no start of a special token
+    _PLAIN = re.compile(f"[{_LATIN}0-9{re.escape(_MARKS)}]+")
+    _PARTS = re.compile(f"[{_LATIN}]+|[0-9]|[{re.escape(_MARKS)}]+")
 
     def __init__(self, definition: str):
         from tokenizers import Tokenizer
 
         super().__init__()
         self.tokenizer = Tokenizer.from_str(definition)
+        self.tokenize = self.tokenizer.model.tokenize
         self.special = [t.content for t in self.tokenizer.get_added_tokens_decoder().values()]
-        self.pieces: dict[str, bytes] = {}
+        self.older: dict[bytes, bytes] = {}
         self.by_word = self._whole("ab\n c. ") == self._whole("ab") + self._whole("c.")
-        cut = lambda s: [p for p, _ in self.tokenizer.pre_tokenizer.pre_tokenize_str(self.tokenizer.normalizer.normalize_str(s))]
-        letters = [chr(c) for c in range(0x100) if re.match(f"[{self._LATIN}]", chr(c))]
-        self.spelling = str.maketrans({c: "".join(cut(c)) for c in letters})
+        letters = "".join(chr(c) for c in range(0x100) if re.match(f"[{self._LATIN}]", chr(c)))
+        self.spelling = str.maketrans({c: "".join(self._cut(c)) for c in letters})
         self.folds = self.spelling[ord("Q")] == "q"
-        together = "".join(letters)
-        self.plain = self.by_word and cut(together + ".") == [together.translate(self.spelling), "."]
+        probe = self._cut(f"{letters}{self._MARKS}12{letters}") == [letters.translate(self.spelling), self._MARKS, "1", "2", letters.translate(self.spelling)]
+        self.plain = self.by_word and probe and all("<" in s for s in self.special)
 
     def _whole(self, text: str) -> bytes:
         return _packed(self.tokenizer.encode(text, add_special_tokens=False).ids)
 
-    def _piece(self, piece: str) -> bytes:
-        found = self.pieces.get(piece)
-        if found is None:
-            found = self.pieces[piece] = _packed([t.id for t in self.tokenizer.model.tokenize(piece)])
-        return found
+    def _cut(self, text: str) -> list[str]:
+        return [p for p, _ in self.tokenizer.pre_tokenizer.pre_tokenize_str(self.tokenizer.normalizer.normalize_str(text))]
 
-    def __missing__(self, word: bytes) -> bytes:
+    def _ids(self, word: bytes) -> bytes:
         text = word.decode("utf-8", "replace")
-        if self.plain and (m := self._PLAIN.fullmatch(text)):
-            ids = self._piece(m[1].translate(self.spelling)) + (self._piece(m[2]) if m[2] else b"")
+        if self.plain and word.isalpha():
+            parts = [text.translate(self.spelling)]
+        elif self.plain and self._PLAIN.fullmatch(text):
+            parts = self._PARTS.findall(text)
+            if len(parts) > 1:  # each is a word of its own, and mostly known
+                return b"".join([self[p.encode()] for p in parts])
+            parts = [text.translate(self.spelling)]
         elif any(s in text for s in self.special):
-            ids = self._whole(text)
+            return self._whole(text)
         else:
-            normal = self.tokenizer.normalizer.normalize_str(text)
-            ids = b"".join(self._piece(p) for p, _ in self.tokenizer.pre_tokenizer.pre_tokenize_str(normal))
+            parts = self._cut(text)
+        return _packed([t.id for p in parts for t in self.tokenize(p)])
+
+    def __missing__(self, word: bytes) -> bytes:
+        ids = self.older.pop(word, None)
+        if ids is None:
+            ids = self._ids(word)
         self[word] = ids
         return ids
 
-    def trim(self) -> None:
-        """Forget all but the words that came first, which are the frequent ones."""
-        for known in (self, self.pieces):
-            first = list(islice(known.items(), _MAX_KEPT_WORDS // 16))
-            known.clear()
-            known.update(first)
+    def age(self) -> None:
+        """Forget the words not used since the last call."""
+        self.older = dict(self)
+        self.clear()
 
     def encode(self, text: str | None) -> bytes:
         """The ids of a whole text and the end id; a null text is an empty one."""
-        end = np.array([END_ID], "<u4").tobytes()
         if not text:
-            return end
+            return _END
         if not self.by_word:
-            return self._whole(text) + end
+            return self._whole(text) + _END
         if len(self) > _MAX_KEPT_WORDS:
-            self.trim()
+            self.age()
         raw = text.encode("utf-8", "replace")
         if self.folds and b"<" not in raw:  # upper-case spellings of special tokens are no special tokens
             raw = raw.lower()
-        return b"".join(map(self.__getitem__, raw.split())) + end
+        return b"".join(map(self.__getitem__, raw.split())) + _END
 
 
 @lru_cache(maxsize=1)
@@ -238,7 +247,7 @@ def write_tokens(docs: DataFrame, tokenizer_file: str, path: str) -> None:
                     ids, texts, size, begin = [], [], 0, begin + size
         if texts:
             yield pd.DataFrame([_segment(part, begin, ids, texts)])
-        encoder.trim()  # the worker lives on, and may do other work next
+        encoder.age()  # the worker lives on, and may do other work next
 
     small_batches(docs.sparkSession)
     ordered = docs.select("doc_id", "text").repartitionByRange("doc_id").sortWithinPartitions("doc_id", "text")

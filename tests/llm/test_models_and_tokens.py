@@ -8,7 +8,7 @@ import numpy as np
 import pytest
 
 from fintally.llm import language_id, quality_divergence, toxicity
-from fintally.llm.token_blocks import BLOCK_IDS, CHECKPOINT_STEPS, LANES, Frequencies, decode_block, encode_block, read_tokens, write_tokens
+from fintally.llm.token_blocks import BLOCK_IDS, CHECKPOINT_STEPS, LANES, Frequencies, WordEncoder, decode_block, encode_block, read_tokens, write_tokens
 from fintally.llm.words import hashed, words_of
 from fintally.session import new_run_dir
 
@@ -47,6 +47,28 @@ def test_tokens_of_whole_texts_in_order(spark, docs, by_id):
         start += len(ids)
 
 
+def test_odd_words_get_the_ids_of_the_tokenizer():
+    from tokenizers import Tokenizer
+
+    file = os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json")
+    tokenizer = Tokenizer.from_file(file)
+    with open(file, encoding="utf-8") as f:
+        encoder = WordEncoder(f.read())
+    # Made up: marks and digits within words, apostrophes, special tokens in both cases, combining marks, rare blanks.
+    odd = ["a,b..c'll <b> x's 're", "12ab34 É.È ÀÉ!! A|B ###", "<|startoftext|> <|STARTOFTEXT|> </s>", "ß×÷ÿ µª º ² ½", "x" * 3000 + "." * 40]
+    odd += ["日本 語。e\u0301 é", "\x00\x1f\x85\xa0 a b", "İI ǅ", "`~^_[]{}\\@#$%&*()-+=;:\"/?>", "we are, we're. WE,ARE"]
+    for _ in range(2):
+        for text in odd:
+            assert np.frombuffer(encoder.encode(text), "<u4").tolist() == [*tokenizer.encode(text, add_special_tokens=False).ids, 2]
+        encoder.age()  # what was used lately is still known
+
+
+def test_tokens_of_no_documents(spark, no_docs):
+    path = new_run_dir(spark, "test_no_tokens")
+    write_tokens(no_docs, os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json"), path)
+    assert read_tokens(spark, path).collect() == []
+
+
 def test_word_hashes_do_not_depend_on_the_text_around(texts):
     table = {}
     for text, (hashes,) in zip(texts, hashed(texts), strict=True):
