@@ -117,24 +117,27 @@ class ToxicityModel:
         return scored(text)
 
 
-def fit_noisy_or(texts: list[str | None], labels: list[int], epochs: int = 6, rate: float = 0.3, min_docs: int = 5, decay: float = 1e-4) -> ToxicityModel:
+def sentence_features(text: str | None, known: _Features) -> tuple[np.ndarray, np.ndarray]:
+    """The features of each sentence's distinct words, and how many each sentence has."""
+    found = [[f for w in dict.fromkeys(ws) for f in known[w]] for _, _, ws in sentences(text)]
+    return np.fromiter((f for fs in found for f in fs), np.int32), np.array([len(fs) for fs in found], np.int32)
+
+
+def fit_noisy_or(found: list[tuple[np.ndarray, np.ndarray]], labels: list[int], epochs: int = 6, rate: float = 0.3, min_docs: int = 5, decay: float = 1e-4) -> ToxicityModel:
     """Stochastic gradient descent (AdaGrad steps) on the log-likelihood of the noisy-or.
 
-    Features of fewer than ``min_docs`` texts keep weight 0: they would let the model learn
-    single documents by heart instead of what toxic sentences have in common.
+    ``found`` has the ``sentence_features`` of each text.  Features of fewer than ``min_docs``
+    texts keep weight 0: they would let the model learn single documents by heart instead of what
+    toxic sentences have in common.
     """
     weights, squares = np.zeros(_BUCKETS), np.full(_BUCKETS, 1e-2)
     bias, bias_squares, order = -5.0, 1.0, np.random.default_rng(7)
-    raw, seen_in = [], np.zeros(_BUCKETS, np.int32)
-    features = _Features()
-    for text in texts:
-        found = [[features[w] for w in dict.fromkeys(ws)] for _, _, ws in sentences(text)]
-        flat = np.fromiter((f for s in found for fs in s for f in fs), np.int32)
-        owner = np.repeat(np.arange(len(found), dtype=np.int32), [sum(map(len, s)) for s in found])
+    seen_in = np.zeros(_BUCKETS, np.int32)
+    for flat, _ in found:
         seen_in[np.unique(flat)] += 1
-        raw.append((flat, owner, len(found)))
     bags = []
-    for flat, owner, n in raw:
+    for flat, sizes in found:
+        n, owner = len(sizes), np.repeat(np.arange(len(sizes), dtype=np.int32), sizes)
         shared = seen_in[flat] >= min_docs
         touched, where = np.unique(flat[shared], return_inverse=True)
         bags.append((touched, where.astype(np.int32), owner[shared], n))
@@ -180,8 +183,16 @@ def train(docs: DataFrame, labels: DataFrame, max_rows: int = MAX_TRAINING_ROWS)
         rows = labels.filter(F.col("toxic") == value).select("doc_id", F.col("toxic").cast("int").alias("toxic"))
         rows = rows.orderBy(F.xxhash64("doc_id"), "doc_id").limit(max_rows)
         picked = rows if picked is None else picked.unionByName(rows)
-    rows = docs.select("doc_id", "text").join(F.broadcast(picked), "doc_id").orderBy("doc_id", "text").collect()
-    return fit_noisy_or([r.text for r in rows], [r.toxic for r in rows])
+
+    @F.pandas_udf("flat binary, sizes binary")
+    def described(texts: pd.Series) -> pd.DataFrame:
+        known = _Features()
+        return pd.DataFrame([[x.tobytes() for x in sentence_features(t, known)] for t in texts], columns=["flat", "sizes"])
+
+    rows = docs.select("doc_id", "text").join(F.broadcast(picked), "doc_id").select("doc_id", "toxic", described("text").alias("f"))
+    rows = rows.select("doc_id", "toxic", "f.*").orderBy("doc_id", "flat", "sizes").toArrow()
+    found = [(np.frombuffer(f.as_buffer(), np.int32), np.frombuffer(n.as_buffer(), np.int32)) for f, n in zip(rows["flat"], rows["sizes"], strict=True)]
+    return fit_noisy_or(found, rows["toxic"].to_pylist())
 
 
 def toxic_scores(docs: DataFrame, model: ToxicityModel) -> DataFrame:

@@ -93,7 +93,8 @@ def labelled():
 
 
 def test_toxicity_on_held_out_documents_and_where_it_is(spark, labelled):
-    model = toxicity.fit_noisy_or([t for _, t, _ in labelled[:400]], [y for _, _, y in labelled[:400]])
+    known = toxicity._Features()
+    model = toxicity.fit_noisy_or([toxicity.sentence_features(t, known) for _, t, _ in labelled[:400]], [y for _, _, y in labelled[:400]])
     rows = [*labelled[400:], (1000, None, 0), (1001, "", 0), (1002, "calm " * 5000, 0)]
     docs = spark.createDataFrame(rows, "doc_id long, text string, score int")
     got = {r.doc_id: r for r in toxicity.toxic_scores(docs, model).collect()}
