@@ -9,10 +9,14 @@ holds frequent shingles, a longer prefix that must match in more places costs le
 comparing all the candidates that a single match would bring.  A pair becomes a candidate when
 it shares as many prefix shingles as the less demanding of the two asks for.
 
+A passage that some sets share brings many shingles with the same sets behind them; these count
+as one shingle with a weight.
+
 Large groups are not expanded into pairs.  Equal sets are one set.  Among the sets behind a
-shingle, the most typical one, their hub, is compared with all others first.  Two sets that this
-has not connected can only be linked if they also share what sets them apart from the hub, so they
-are compared only where such differences meet.
+shingle, the most typical one, their hub, is compared first: with the sets that share enough with
+it, and with those that would otherwise meet more sets than the comparison has steps.  Two sets
+that this has not connected can only be linked if they also share what sets them apart from the
+hub, so they are compared only where such differences meet.
 """
 
 from __future__ import annotations
@@ -147,7 +151,19 @@ def _with_sets(pairs: DataFrame, docs: DataFrame, first_doc: DataFrame) -> DataF
     return pairs.join(sets.withColumnsRenamed({"set_id": "a", "shingles": "x"}), "a").join(sets.withColumnsRenamed({"set_id": "b", "shingles": "y"}), "b")
 
 
-def _differences(hub: np.ndarray, other: np.ndarray) -> tuple[bool, int, np.ndarray]:
+def _shared(rows: DataFrame, apart: str, *keys: str) -> DataFrame:
+    """The rows of keys that several sets hold; of all keys with the same rows behind them only one.
+
+    ``weight`` is the number of keys it stands for, ``sets`` the number of its rows.  ``apart``
+    names the column that must differ within a key.
+    """
+    *within, last = keys
+    behind = F.expr("bit_xor(xxhash64(set_id, near))" if "near" in rows.columns else "bit_xor(xxhash64(set_id))").alias("behind")
+    held = rows.groupBy(*keys).agg(behind, F.count("*").alias("sets"), F.min(apart).alias("low"), F.max(apart).alias("high")).filter("low != high")
+    return rows.join(held.groupBy(*within, "behind", "sets", "low", "high").agg(F.min(last).alias(last), F.count("*").alias("weight")).drop("behind", "low", "high"), list(keys))
+
+
+def _differences(hub: np.ndarray, other: np.ndarray) -> tuple[bool, int, int, np.ndarray]:
     """Whether two sets are linked, in how many shingles they differ, and the first of these.
 
     Two sets that differ from a hub in p and q shingles, and share r of these, differ from each
@@ -155,26 +171,31 @@ def _differences(hub: np.ndarray, other: np.ndarray) -> tuple[bool, int, np.ndar
     So two sets that the hub does not connect must share some of their differences, the more the
     farther they are from it, and meet among the first ones.  What the hub lacks comes first,
     since hardly two copies make the same change.
+
+    A set shares more with those that are not linked to the hub either than with those that are:
+    the third value says how many of the first differences are enough to meet the former.
     """
     differing = np.setxor1d(hub, other, assume_unique=True)
     d, n, size = len(differing), len(other), len(hub)
     linked = 7 * d <= n + size
-    shared = (7 * d + size - n) // 14 + 1 if linked else max(1, -((n + size - 7 * d) // 8))
+    any_other = max(1, -((n + size - 7 * d) // 8))
+    unlinked = max(any_other, (7 * d + size - n) // 14 + 1)
     at = np.minimum(np.searchsorted(hub, differing), size - 1)
     in_hub = hub[at] == differing
-    return linked, d, np.concatenate([differing[~in_hub], differing[in_hub]])[: max(0, d - shared + 1)]
+    near = max(0, d - unlinked + 1)
+    return linked, d, near, np.concatenate([differing[~in_hub], differing[in_hub]])[: near if linked else max(0, d - any_other + 1)]
 
 
 def _compared(pairs: DataFrame, docs: DataFrame, first_doc: DataFrame) -> DataFrame:
     """The pairs (a, b) with n_a and n_b, the shingles of each, and what ``_differences`` says of them."""
 
-    @F.pandas_udf("linked boolean, d int, n int, first array<long>")
+    @F.pandas_udf("linked boolean, d int, near int, n int, first array<long>")
     def compare(left: pd.Series, right: pd.Series) -> pd.DataFrame:
         out = []
         for a, b in zip(left, right, strict=True):
-            linked, d, first = _differences(np.frombuffer(a, np.uint64), np.frombuffer(b, np.uint64))
-            out.append((linked, d, len(b) // 8, first.view(np.int64)))
-        return pd.DataFrame(out, columns=["linked", "d", "n", "first"])
+            linked, d, near, first = _differences(np.frombuffer(a, np.uint64), np.frombuffer(b, np.uint64))
+            out.append((linked, d, near, len(b) // 8, first.view(np.int64)))
+        return pd.DataFrame(out, columns=["linked", "d", "near", "n", "first"])
 
     return _with_sets(pairs, docs, first_doc).select("a", "b", compare("x", "y").alias("c")).select("a", "b", "c.*")
 
@@ -183,19 +204,26 @@ def _size_fits(a: str, b: str) -> str:
     return f"4 * least({a}, {b}) >= 3 * greatest({a}, {b})"
 
 
-def _hubs(postings: DataFrame) -> DataFrame:
-    """The most typical set behind each shingle that several sets have."""
+def _with_hubs(postings: DataFrame) -> DataFrame:
+    """The postings that several sets have, each with the most typical set behind its shingle."""
+    shared = stored(_shared(postings, "set_id", "shingle"), "shared_postings")
     hub = F.max_by(F.struct("set_id", "n", "m"), F.struct("typical", "set_id")).alias("hub")
-    return postings.groupBy("shingle").agg(hub, F.min("set_id").alias("low"), F.max("set_id").alias("high")).filter("low != high").select("shingle", "hub")
+    return shared.join(shared.groupBy("shingle").agg(hub), "shingle").drop("typical")
 
 
-def _hub_pairs(postings: DataFrame, hubs: DataFrame) -> DataFrame:
-    """Each set with the hub of one of its shingles; at most a pair for each posting."""
-    met = postings.join(hubs, "shingle").filter("set_id != hub.set_id").filter(_size_fits("n", "hub.n"))
-    return met.groupBy(F.col("hub.set_id").alias("a"), F.col("set_id").alias("b")).agg(F.count("*").alias("met"), F.min(F.least("m", "hub.m")).alias("m")).filter("met >= m").select("a", "b")
+def _hub_pairs(postings: DataFrame) -> DataFrame:
+    """Each set with the hub of one of its shingles; at most a pair for each posting.
+
+    Left out are sets that cannot be linked to the hub, unless they stand in groups so large that
+    meeting all of these takes longer than one comparison.
+    """
+    met = postings.filter("set_id != hub.set_id").groupBy(F.col("hub.set_id").alias("a"), F.col("set_id").alias("b")).agg(
+        F.sum("weight").alias("met"), F.min(F.least("m", "hub.m")).alias("m"), F.sum("sets").alias("meets"), F.min("n").alias("n"), F.min("hub.n").alias("n_hub")
+    )
+    return met.filter(f"met >= m and {_size_fits('n', 'n_hub')} or meets > n + n_hub").select("a", "b")
 
 
-def _other_pairs(postings: DataFrame, hubs: DataFrame, compared: DataFrame, roots: DataFrame) -> DataFrame:
+def _other_pairs(postings: DataFrame, compared: DataFrame, roots: DataFrame) -> DataFrame:
     """All candidate pairs between sets that are not connected yet.
 
     Sets that were both compared with the hub of a shingle can only be linked if they share first
@@ -206,20 +234,20 @@ def _other_pairs(postings: DataFrame, hubs: DataFrame, compared: DataFrame, root
     with_root = lambda df: df.join(root, "set_id", "left").withColumn("root", F.coalesce("root", "set_id"))
     left = lambda df, *keys: df.select(*keys, *(F.col(c).alias("l_" + c) for c in df.columns if c not in keys))
 
-    changes = with_root(compared.select(F.col("a").alias("hub"), F.col("b").alias("set_id"), "n", "d", F.explode("first").alias("shingle")))
-    open_ = changes.groupBy("hub", "shingle").agg(F.min("root").alias("low"), F.max("root").alias("high")).filter("low != high").select("hub", "shingle")
-    changes = stored(changes.join(open_, ["hub", "shingle"]), "open_changes")
-    apart = "l_root < root and 7 * (d + l_d) - n - l_n <= 14 * least(d, l_d)"
-    alike = left(changes, "hub", "shingle").join(changes, ["hub", "shingle"]).filter(apart).select(F.col("l_set_id").alias("a"), F.col("set_id").alias("b"))
+    changes = with_root(compared.select(F.col("a").alias("hub"), F.col("b").alias("set_id"), "linked", "n", "d", "near", "first"))
+    changes = changes.select("*", F.posexplode("first").alias("at", "shingle")).withColumn("near", F.expr("at < near")).drop("at", "first")
+    changes = stored(_shared(changes, "root", "hub", "shingle"), "open_changes")
+    apart = "if(near, l_root < root, l_linked and l_root != root) and 7 * (d + l_d) - n - l_n <= 14 * least(d, l_d)"
+    alike = left(changes.filter("near"), "hub", "shingle").join(changes, ["hub", "shingle"]).filter(apart).select(F.col("l_set_id").alias("a"), F.col("set_id").alias("b"))
 
     known = compared.select(F.col("a").alias("hub"), F.col("b").alias("set_id"), F.lit(True).alias("known"))
-    rows = with_root(postings.join(hubs.select("shingle", F.col("hub.set_id").alias("hub")), "shingle")).join(known, ["hub", "set_id"], "left")
-    rows = rows.select("shingle", "set_id", "n", "m", "root", (F.col("known").isNotNull() | (F.col("hub") == F.col("set_id"))).alias("known"))
+    rows = with_root(postings.withColumn("hub", F.col("hub.set_id"))).join(known, ["hub", "set_id"], "left")
+    rows = rows.select("shingle", "set_id", "n", "m", "weight", "root", (F.col("known").isNotNull() | (F.col("hub") == F.col("set_id"))).alias("known"))
     open_ = rows.groupBy("shingle").agg(F.min("root").alias("low"), F.max("root").alias("high"), F.min("known").alias("all")).filter("low != high and not all").select("shingle")
     rows = stored(rows.join(open_, "shingle"), "open_postings")
-    met = left(rows.filter("not known").drop("known"), "shingle").join(rows, "shingle").filter("l_root != root and (known or l_set_id < set_id)").filter(_size_fits("n", "l_n"))
+    met = left(rows.filter("not known").drop("known", "weight"), "shingle").join(rows, "shingle").filter("l_root != root and (known or l_set_id < set_id)").filter(_size_fits("n", "l_n"))
     pair = (F.least("l_set_id", "set_id").alias("a"), F.greatest("l_set_id", "set_id").alias("b"))
-    met = met.groupBy(*pair).agg(F.count("*").alias("met"), F.min(F.least("m", "l_m")).alias("m")).filter("met >= m").select("a", "b")
+    met = met.groupBy(*pair).agg(F.sum("weight").alias("met"), F.min(F.least("m", "l_m")).alias("m")).filter("met >= m").select("a", "b")
     return alike.select(F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b")).unionByName(met).distinct()
 
 
@@ -236,10 +264,10 @@ def near_duplicate_groups(docs: DataFrame) -> DataFrame:
     prefixes = _frequent(docs)
     repeated = key_filter(_per_batch_counts(docs, prefixes).filter("n > 1"), "shingle")
     postings = stored(_postings(docs, prefixes, repeated), "postings")
-    hubs = stored(_hubs(postings), "hubs")
-    compared = stored(_compared(_hub_pairs(postings, hubs), docs, first_doc), "compared")
+    postings = stored(_with_hubs(postings), "hubs")
+    compared = stored(_compared(_hub_pairs(postings), docs, first_doc), "compared")
     links = compared.filter("linked").select("a", "b")
-    more = _compared(_other_pairs(postings, hubs, compared, connected_components(links)), docs, first_doc)
+    more = _compared(_other_pairs(postings, compared, connected_components(links)), docs, first_doc)
     roots = connected_components(links.unionByName(more.filter("linked").select("a", "b")))
     sets = first_doc.join(roots.withColumnRenamed("node", "set_id"), "set_id", "left").withColumn("root", F.coalesce("root", "set_id"))
     sets = sets.join(sets.groupBy("root").agg(F.min("doc_id").alias("component_id")), "root").select("set_id", "component_id")

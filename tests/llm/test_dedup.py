@@ -7,7 +7,7 @@ from collections import Counter, defaultdict
 
 from fintally.llm.components import connected_components
 from fintally.llm.line_dedup import CuckooFilter, LineIndex
-from fintally.llm.near_duplicates import near_duplicate_groups, one_of_each_group
+from fintally.llm.near_duplicates import _hub_pairs, _with_hubs, near_duplicate_groups, one_of_each_group
 from fintally.llm.repeated_passages import factors, without_repeated_passages
 
 WORD = re.compile(r"[^\x20\x09-\x0D]+")
@@ -69,6 +69,33 @@ def test_loose_copies_of_one_text(spark):
     assert 5 < len({root for _, root in got.values()}) < 60
 
 
+def test_large_group_and_texts_that_hold_most_of_it(spark):
+    """The longer texts are linked to each other, some also to copies, none to the most typical copy."""
+    rng = random.Random(5)
+    base = [f"w{i}" for i in range(80)]
+    texts = []
+    for k in range(90):
+        copy = list(base)
+        for i in rng.sample(range(80), k % 4):
+            copy[i] = f"x{k}-{i}"
+        texts.append(copy)
+    for k in range(12):
+        texts.append(base[k % 3 :] + [f"own{k // 2}-{i}" for i in range(20 + k)])
+    texts = [" ".join(t) for t in texts]
+    rows = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string").repartition(4)
+    got = {r.doc_id: (r.n_shingles, r.component_id) for r in near_duplicate_groups(rows).collect()}
+    assert got == groups_by_brute_force(dict(enumerate(texts)))
+
+
+def test_sets_of_a_large_group_meet_its_hub_instead_of_each_other(spark):
+    """A passage is one row for each set; in a large group, also sets that share too little are compared with the hub."""
+    large = [(shingle, i, 20, 9, float(i == 7)) for i in range(100) for shingle in (1, 2, 3)]
+    small = [(shingle, i, 20, 9, 0.0) for i in (200, 201) for shingle in (4, 5)]
+    postings = _with_hubs(spark.createDataFrame([*large, *small, (6, 300, 20, 9, 0.0)], "shingle long, set_id long, n long, m int, typical double"))
+    assert sorted((r.set_id, r.weight, r.sets) for r in postings.collect()) == [(i, 3, 100) for i in range(100)] + [(200, 2, 2), (201, 2, 2)]
+    assert sorted(tuple(r) for r in _hub_pairs(postings).collect()) == [(7, i) for i in range(100) if i != 7]
+
+
 def test_documents_without_an_id_link_others(spark):
     words = [f"w{i}" for i in range(100)]
     texts = [(5, words), (None, words[:88]), (9, words[:77]), (None, ["only"] * 3), (None, ["only"] * 3)]
