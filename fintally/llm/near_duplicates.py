@@ -21,12 +21,12 @@ hub, so they are compared only where such differences meet.
 
 from __future__ import annotations
 
-from collections.abc import Iterable, Iterator
+from collections.abc import Callable, Iterable, Iterator
 
 import numpy as np
 import pandas as pd
 import xxhash
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from fintally.llm.components import connected_components
@@ -131,11 +131,12 @@ def _postings(docs: DataFrame, prefixes: Prefixes, repeated: KeyFilter) -> DataF
                 yield pd.DataFrame({"shingle": np.concatenate([c[0] for c in cuts]).view(np.int64), **columns})
 
     rows = docs.select("text").mapInPandas(listed, "shingle long, set_id long, n long, m int, typical double")
-    return rows.dropDuplicates(["shingle", "set_id"])
+    # Dealt by shingle alone, the rows need no other shuffle for what is asked of each shingle.
+    return rows.repartition("shingle").dropDuplicates(["shingle", "set_id"])
 
 
-def _with_sets(pairs: DataFrame, docs: DataFrame, first_doc: DataFrame) -> DataFrame:
-    """The pairs (a, b) of set ids with their whole sets x and y."""
+def _with_sets(pairs: DataFrame, docs: DataFrame, first_doc: DataFrame, form: Callable[[np.ndarray], np.ndarray] = np.asarray) -> DataFrame:
+    """The pairs (a, b) of set ids with their whole sets x and y, or what ``form`` makes of these."""
     pairs = stored(pairs, "candidates")
     wanted = pairs.select(F.col("a").alias("set_id")).unionByName(pairs.select(F.col("b").alias("set_id"))).distinct()
     needed = key_filter(wanted.join(first_doc.filter("doc_id is not null"), "set_id"), "doc_id")
@@ -144,7 +145,7 @@ def _with_sets(pairs: DataFrame, docs: DataFrame, first_doc: DataFrame) -> DataF
         for rows in batches:
             ids = rows["doc_id"].to_numpy("int64", na_value=0).view(np.uint64)
             sets = [s for s in shingle_sets(rows["text"][needed.has(ids) | rows["unnamed"].to_numpy()]) if len(s)]
-            yield pd.DataFrame({"set_id": [_set_id(s) for s in sets], "shingles": [s.tobytes() for s in sets]})
+            yield pd.DataFrame({"set_id": [_set_id(s) for s in sets], "shingles": [form(s).tobytes() for s in sets]})
 
     texts = docs.select(F.coalesce("doc_id", F.lit(0)).alias("doc_id"), F.col("doc_id").isNull().alias("unnamed"), "text")
     sets = texts.mapInPandas(loaded, "set_id long, shingles binary").dropDuplicates(["set_id"])
@@ -158,7 +159,9 @@ def _shared(rows: DataFrame, apart: str, *keys: str) -> DataFrame:
     names the column that must differ within a key.
     """
     *within, last = keys
-    behind = F.expr("bit_xor(xxhash64(set_id, near))" if "near" in rows.columns else "bit_xor(xxhash64(set_id))").alias("behind")
+    # Asking for the same columns and keys on both sides of the join lets them share one shuffle.
+    rows = rows.filter(" and ".join(f"{k} is not null" for k in keys))
+    behind = F.bit_xor(F.xxhash64(*(c for c in rows.columns if c not in keys))).alias("behind")
     held = rows.groupBy(*keys).agg(behind, F.count("*").alias("sets"), F.min(apart).alias("low"), F.max(apart).alias("high")).filter("low != high")
     return rows.join(held.groupBy(*within, "behind", "sets", "low", "high").agg(F.min(last).alias(last), F.count("*").alias("weight")).drop("behind", "low", "high"), list(keys))
 
@@ -186,6 +189,36 @@ def _differences(hub: np.ndarray, other: np.ndarray) -> tuple[bool, int, int, np
     return linked, d, near, np.concatenate([differing[~in_hub], differing[in_hub]])[: near if linked else max(0, d - any_other + 1)]
 
 
+def _sketch(s: np.ndarray) -> np.ndarray:
+    """The set's size, then a bit for each of some ``size`` spots: whether an odd number of shingles fall there."""
+    spots = 1 << max(6, len(s).bit_length())
+    odd = np.bincount((s & np.uint64(spots - 1)).astype(np.int64), minlength=spots) & 1
+    return np.r_[np.uint64(len(s)), np.packbits(odd.astype(np.uint8)).view(np.uint64)]
+
+
+def _may_link(x: np.ndarray, y: np.ndarray) -> bool:
+    """Whether two sets may be linked, by their sketches; never false for sets that are.
+
+    Each shingle that only one of them holds changes one spot, so they differ in at least as many
+    shingles as spots.  Unrelated sets differ in about half of the spots.
+    """
+    size = int(x[0]) + int(y[0])
+    x, y = sorted((x[1:], y[1:]), key=len)
+    while len(y) > len(x):
+        y = y[: len(y) // 2] ^ y[len(y) // 2 :]
+    return 7 * int(np.bitwise_count(x ^ y).sum()) <= size
+
+
+def _likely(pairs: DataFrame, docs: DataFrame, first_doc: DataFrame) -> DataFrame:
+    """The pairs (a, b) without most of those that met by chance; none that is linked is left out."""
+
+    @F.pandas_udf("boolean")
+    def may_link(left: pd.Series, right: pd.Series) -> pd.Series:
+        return pd.Series([_may_link(np.frombuffer(a, np.uint64), np.frombuffer(b, np.uint64)) for a, b in zip(left, right, strict=True)], dtype=bool)
+
+    return _with_sets(pairs, docs, first_doc, _sketch).filter(may_link("x", "y")).select("a", "b")
+
+
 def _compared(pairs: DataFrame, docs: DataFrame, first_doc: DataFrame) -> DataFrame:
     """The pairs (a, b) with n_a and n_b, the shingles of each, and what ``_differences`` says of them."""
 
@@ -206,9 +239,8 @@ def _size_fits(a: str, b: str) -> str:
 
 def _with_hubs(postings: DataFrame) -> DataFrame:
     """The postings that several sets have, each with the most typical set behind its shingle."""
-    shared = stored(_shared(postings, "set_id", "shingle"), "shared_postings")
-    hub = F.max_by(F.struct("set_id", "n", "m"), F.struct("typical", "set_id")).alias("hub")
-    return shared.join(shared.groupBy("shingle").agg(hub), "shingle").drop("typical")
+    hub = F.max_by(F.struct("set_id", "n", "m"), F.struct("typical", "set_id")).over(Window.partitionBy("shingle"))
+    return _shared(postings, "set_id", "shingle").withColumn("hub", hub).drop("typical")
 
 
 def _hub_pairs(postings: DataFrame) -> DataFrame:
@@ -236,7 +268,7 @@ def _other_pairs(postings: DataFrame, compared: DataFrame, roots: DataFrame) ->
 
     changes = with_root(compared.select(F.col("a").alias("hub"), F.col("b").alias("set_id"), "linked", "n", "d", "near", "first"))
     changes = changes.select("*", F.posexplode("first").alias("at", "shingle")).withColumn("near", F.expr("at < near")).drop("at", "first")
-    changes = stored(_shared(changes, "root", "hub", "shingle"), "open_changes")
+    changes = stored(_shared(changes.repartition("hub", "shingle"), "root", "hub", "shingle"), "open_changes")
     apart = "if(near, l_root < root, l_linked and l_root != root) and 7 * (d + l_d) - n - l_n <= 14 * least(d, l_d)"
     alike = left(changes.filter("near"), "hub", "shingle").join(changes, ["hub", "shingle"]).filter(apart).select(F.col("l_set_id").alias("a"), F.col("set_id").alias("b"))
 
@@ -263,11 +295,11 @@ def near_duplicate_groups(docs: DataFrame) -> DataFrame:
     first_doc = members.filter("set_id is not null").groupBy("set_id").agg(F.min("doc_id").alias("doc_id"))
     prefixes = _frequent(docs)
     repeated = key_filter(_per_batch_counts(docs, prefixes).filter("n > 1"), "shingle")
-    postings = stored(_postings(docs, prefixes, repeated), "postings")
-    postings = stored(_with_hubs(postings), "hubs")
+    postings = stored(_with_hubs(_postings(docs, prefixes, repeated)), "postings")
     compared = stored(_compared(_hub_pairs(postings), docs, first_doc), "compared")
     links = compared.filter("linked").select("a", "b")
-    more = _compared(_other_pairs(postings, compared, connected_components(links)), docs, first_doc)
+    more = _likely(_other_pairs(postings, compared, connected_components(links)), docs, first_doc)
+    more = _compared(more, docs, first_doc)
     roots = connected_components(links.unionByName(more.filter("linked").select("a", "b")))
     sets = first_doc.join(roots.withColumnRenamed("node", "set_id"), "set_id", "left").withColumn("root", F.coalesce("root", "set_id"))
     sets = sets.join(sets.groupBy("root").agg(F.min("doc_id").alias("component_id")), "root").select("set_id", "component_id")

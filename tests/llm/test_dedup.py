@@ -5,9 +5,11 @@ import random
 import re
 from collections import Counter, defaultdict
 
+import numpy as np
+
 from fintally.llm.components import connected_components
 from fintally.llm.line_dedup import CuckooFilter, LineIndex
-from fintally.llm.near_duplicates import _hub_pairs, _with_hubs, near_duplicate_groups, one_of_each_group
+from fintally.llm.near_duplicates import _differences, _hub_pairs, _may_link, _sketch, _with_hubs, near_duplicate_groups, one_of_each_group
 from fintally.llm.repeated_passages import factors, without_repeated_passages
 
 WORD = re.compile(r"[^\x20\x09-\x0D]+")
@@ -96,6 +98,32 @@ def test_sets_of_a_large_group_meet_its_hub_instead_of_each_other(spark):
     assert sorted(tuple(r) for r in _hub_pairs(postings).collect()) == [(7, i) for i in range(100) if i != 7]
 
 
+def test_postings_are_shuffled_once(spark):
+    rows = [(shingle, i, 20, 9, float(i)) for i in range(50) for shingle in range(i % 5, 9)]
+    postings = spark.createDataFrame(rows, "shingle long, set_id long, n long, m int, typical double")
+    found = _with_hubs(postings.repartition("shingle").dropDuplicates(["shingle", "set_id"]))
+    assert {r.hub.set_id for r in found.collect()} == {45, 46, 47, 48, 49}
+    plan = found._jdf.queryExecution().executedPlan().toString().split("== Initial Plan ==")[0]
+    dealt = [line for line in plan.splitlines() if "REPARTITION_BY_COL" in line]
+    assert ["ReusedExchange" in line for line in dealt] == [False, True]
+
+
+def test_sketches_tell_unrelated_sets_apart_and_lose_no_link():
+    rng = np.random.default_rng(4)
+    drawn = lambda n: np.unique(rng.integers(0, 1 << 64, n, np.uint64))
+    links = 0
+    for size in (1, 2, 7, 50, 63, 64, 130, 500, 3000):
+        for share in np.linspace(0, 0.4, 15):
+            x = drawn(size)
+            kept = x[rng.random(size) >= share * rng.random()]
+            y = np.union1d(kept, drawn(int(size * share * rng.random())))
+            if len(y) and _differences(x, y)[0]:
+                links += 1
+                assert _may_link(_sketch(x), _sketch(y)) and _may_link(_sketch(y), _sketch(x))
+        assert size < 50 or not _may_link(_sketch(x), _sketch(drawn(size)))
+    assert links > 40
+
+
 def test_documents_without_an_id_link_others(spark):
     words = [f"w{i}" for i in range(100)]
     texts = [(5, words), (None, words[:88]), (9, words[:77]), (None, ["only"] * 3), (None, ["only"] * 3)]
@@ -135,8 +163,6 @@ def test_repeated_passages(docs, by_id):
 
 
 def test_factors_join_overlapping_phrases():
-    import numpy as np
-
     assert factors(np.array([0, 1, 2, 22, 43])) == [(0, 42), (43, 63)]
 
 
