@@ -30,7 +30,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from fintally.llm.components import connected_components
-from fintally.llm.storage import KeyFilter, key_filter, small_batches, stored
+from fintally.llm.storage import KeyFilter, key_filter, lean, small_batches, stored
 from fintally.llm.words import distinct, hashed, occurring, window_hashes
 
 SHINGLE_WORDS = 5
@@ -82,6 +82,7 @@ class Prefixes:
 def _per_batch_counts(docs: DataFrame, prefixes: Prefixes | None) -> DataFrame:
     """How many distinct sets hold each shingle: of all shingles repeated within a batch, or of all prefixes."""
 
+    @lean
     def counted(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for rows in batches:
             sets = {}
@@ -106,6 +107,7 @@ def _members(docs: DataFrame) -> DataFrame:
     """doc_id, n_shingles and set_id (null without words) of every document."""
 
     @F.pandas_udf("n long, id long")
+    @lean
     def described(texts: pd.Series) -> pd.DataFrame:
         sets = list(shingle_sets(texts))
         return pd.DataFrame({"n": [len(s) for s in sets], "id": pd.array([_set_id(s) if len(s) else None for s in sets], dtype="Int64")})
@@ -116,6 +118,7 @@ def _members(docs: DataFrame) -> DataFrame:
 def _postings(docs: DataFrame, prefixes: Prefixes, repeated: KeyFilter) -> DataFrame:
     """One row for each set and prefix shingle that another set may have in its prefix too."""
 
+    @lean
     def listed(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for rows in batches:
             found = {}
@@ -141,6 +144,7 @@ def _with_sets(pairs: DataFrame, docs: DataFrame, first_doc: DataFrame, form: Ca
     wanted = pairs.select(F.col("a").alias("set_id")).unionByName(pairs.select(F.col("b").alias("set_id"))).distinct()
     needed = key_filter(wanted.join(first_doc.filter("doc_id is not null"), "set_id"), "doc_id")
 
+    @lean
     def loaded(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for rows in batches:
             ids = rows["doc_id"].to_numpy("int64", na_value=0).view(np.uint64)
@@ -213,6 +217,7 @@ def _likely(pairs: DataFrame, docs: DataFrame, first_doc: DataFrame) -> DataFram
     """The pairs (a, b) without most of those that met by chance; none that is linked is left out."""
 
     @F.pandas_udf("boolean")
+    @lean
     def may_link(left: pd.Series, right: pd.Series) -> pd.Series:
         return pd.Series([_may_link(np.frombuffer(a, np.uint64), np.frombuffer(b, np.uint64)) for a, b in zip(left, right, strict=True)], dtype=bool)
 
@@ -223,6 +228,7 @@ def _compared(pairs: DataFrame, docs: DataFrame, first_doc: DataFrame) -> DataFr
     """The pairs (a, b) with n_a and n_b, the shingles of each, and what ``_differences`` says of them."""
 
     @F.pandas_udf("linked boolean, d int, near int, n int, first array<long>")
+    @lean
     def compare(left: pd.Series, right: pd.Series) -> pd.DataFrame:
         out = []
         for a, b in zip(left, right, strict=True):

@@ -1,8 +1,14 @@
-"""Intermediate tables in the cluster's shared folder, and a fixed-size filter of repeated keys."""
+"""Intermediate tables in the cluster's shared folder, a fixed-size filter of repeated keys, and the memory of Python workers."""
 
 from __future__ import annotations
 
+import ctypes
+import inspect
+from collections.abc import Callable
+from functools import wraps
+
 import numpy as np
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -21,6 +27,38 @@ def small_batches(spark: SparkSession) -> None:
     spark.conf.set("spark.sql.execution.arrow.maxBytesPerBatch", str(BATCH_BYTES))
 
 
+def release_memory() -> None:
+    """Give what this process has freed back to the system; Arrow and the C library keep it otherwise."""
+    pa.default_memory_pool().release_unused()
+    if trim := getattr(ctypes.CDLL(None), "malloc_trim", None):  # only glibc has it, others keep less
+        trim(0)
+
+
+def lean(work: Callable) -> Callable:
+    """Release memory after each batch of ``work``, a pandas UDF or a generator for ``mapInPandas``.
+
+    Python workers live on from task to task and share an executor's memory with its JVM.  Each
+    would keep the most that any batch of any earlier job has taken.
+    """
+    if inspect.isgeneratorfunction(work):
+
+        def run(batches):
+            for rows in work(batches):
+                yield rows
+                del rows
+                release_memory()
+            release_memory()
+    else:
+
+        def run(*columns):
+            try:
+                return work(*columns)
+            finally:
+                release_memory()
+
+    return wraps(work)(run)
+
+
 def stored(df: DataFrame, name: str) -> DataFrame:
     """Write ``df`` once under spark.checkpoint.dir and return a reader of it.
 

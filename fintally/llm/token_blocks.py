@@ -31,7 +31,7 @@ from pyspark import TaskContext
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from fintally.llm.storage import small_batches
+from fintally.llm.storage import lean, small_batches
 
 LANES = 1024
 BLOCK_IDS = 1 << 18
@@ -234,6 +234,7 @@ def write_tokens(docs: DataFrame, tokenizer_file: str, path: str) -> None:
     with open(tokenizer_file, encoding="utf-8") as f:
         definition = f.read()
 
+    @lean
     def encoded(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         encoder, part, begin = _encoder(definition), TaskContext.get().partitionId(), 0
         ids, texts, size = [], [], 0
@@ -267,6 +268,7 @@ def read_tokens(spark: SparkSession, path: str) -> DataFrame:
         before[part] = total
         total += totals[part]
 
+    @lean
     def decoded(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for rows in batches:
             for r in rows.itertuples():

@@ -19,7 +19,7 @@ import pandas as pd
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from fintally.llm.storage import small_batches
+from fintally.llm.storage import lean, small_batches
 
 #: Rows of each label that are collected to fit the model; every other step reads all rows.
 MAX_TRAINING_ROWS = 2_500
@@ -102,6 +102,7 @@ class ToxicityModel:
         model = self
 
         @F.pandas_udf("score double, spans array<struct<start:int,end:int,score:double>>")
+        @lean
         def scored(batches: pd.Series) -> pd.DataFrame:
             known = _Weights(model.weights)
             rows = []
@@ -185,6 +186,7 @@ def train(docs: DataFrame, labels: DataFrame, max_rows: int = MAX_TRAINING_ROWS)
         picked = rows if picked is None else picked.unionByName(rows)
 
     @F.pandas_udf("flat binary, sizes binary")
+    @lean
     def described(texts: pd.Series) -> pd.DataFrame:
         known = _Features()
         return pd.DataFrame([[x.tobytes() for x in sentence_features(t, known)] for t in texts], columns=["flat", "sizes"])

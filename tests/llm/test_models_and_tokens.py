@@ -8,6 +8,7 @@ import numpy as np
 import pytest
 
 from fintally.llm import language_id, quality_divergence, toxicity
+from fintally.llm.storage import lean
 from fintally.llm.token_blocks import BLOCK_IDS, CHECKPOINT_STEPS, LANES, Frequencies, WordEncoder, decode_block, encode_block, read_tokens, write_tokens
 from fintally.llm.words import hashed, words_of
 from fintally.session import new_run_dir
@@ -158,3 +159,25 @@ def test_quality_keeps_clean_documents_of_rare_languages(spark):
     assert refs.languages == ["el", "en"]
     got = {r.doc_id: r.kept for r in quality_divergence.quality_report(docs.filter("doc_id >= 3000"), refs).collect()}
     assert got == {3000: True, 3001: True, 3002: True, 3003: True, 3004: False}
+
+
+@pytest.mark.parametrize("batches", [False, True])
+def test_workers_give_back_what_a_batch_took(batches):
+    def resident():
+        with open("/proc/self/statm") as f:
+            return int(f.read().split()[1]) * os.sysconf("SC_PAGE_SIZE") >> 20
+
+    held = []
+
+    def fill(rows):
+        pieces = [np.ones(4096) for _ in range(8000)]  # 250 MB in small pieces
+        held.append(pieces[-1])  # the last one stays, so that the heap cannot just end earlier
+        return rows
+
+    def each(rows):
+        for r in rows:
+            yield fill(r)
+
+    before = resident()
+    assert list(lean(each)([1, 2])) == [1, 2] if batches else lean(fill)(1) == 1
+    assert resident() < before + 60
