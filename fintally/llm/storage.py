@@ -1,4 +1,4 @@
-"""Intermediate tables in the cluster's shared folder, a fixed-size filter of repeated keys, and the memory of Python workers."""
+"""Intermediate tables in the cluster's shared folder, a fixed-size filter of repeated keys, and the memory of Python processes."""
 
 from __future__ import annotations
 
@@ -38,7 +38,8 @@ def lean(work: Callable) -> Callable:
     """Release memory after each batch of ``work``, a pandas UDF or a generator for ``mapInPandas``.
 
     Python workers live on from task to task and share an executor's memory with its JVM.  Each
-    would keep the most that any batch of any earlier job has taken.
+    would keep the most that any batch of any earlier job has taken.  The same holds for the
+    driver's Python and functions that gather rows there.
     """
     if inspect.isgeneratorfunction(work):
 
@@ -50,9 +51,9 @@ def lean(work: Callable) -> Callable:
             release_memory()
     else:
 
-        def run(*columns):
+        def run(*columns, **named):
             try:
-                return work(*columns)
+                return work(*columns, **named)
             finally:
                 release_memory()
 
@@ -93,6 +94,7 @@ class KeyFilter:
         return (words >> (spots & np.uint64(63))) & np.uint64(1) == 1
 
 
+@lean
 def key_filter(keys: DataFrame, column: str) -> KeyFilter:
     """The filter of all values of a long column; at most 2**21 words of it reach the driver."""
     spot = F.col(column).bitwiseAND(F.lit((1 << FILTER_BITS) - 1))

@@ -172,6 +172,7 @@ def fit_noisy_or(found: list[tuple[np.ndarray, np.ndarray]], labels: list[int],
     return ToxicityModel((scale * weights).astype(np.float32), float(bias))
 
 
+@lean
 def train(docs: DataFrame, labels: DataFrame, max_rows: int = MAX_TRAINING_ROWS) -> ToxicityModel:
     """Fit on at most ``max_rows`` documents of each label, drawn by a hash of their id.
 

@@ -7,7 +7,7 @@ import zlib
 import numpy as np
 import pytest
 
-from fintally.llm import language_id, quality_divergence, toxicity
+from fintally.llm import language_id, quality_divergence, storage, toxicity
 from fintally.llm.storage import lean
 from fintally.llm.token_blocks import BLOCK_IDS, CHECKPOINT_STEPS, LANES, Frequencies, WordEncoder, decode_block, encode_block, read_tokens, write_tokens
 from fintally.llm.words import hashed, words_of
@@ -181,3 +181,13 @@ def test_workers_give_back_what_a_batch_took(batches):
     before = resident()
     assert list(lean(each)([1, 2])) == [1, 2] if batches else lean(fill)(1) == 1
     assert resident() < before + 60
+
+
+def test_the_driver_gives_back_what_it_gathered(spark, monkeypatch):
+    released = []
+    monkeypatch.setattr(storage, "release_memory", lambda: released.append(True))
+    docs = spark.createDataFrame([(1, "a fool"), (2, "a friend")], "doc_id long, text string")
+    toxicity.train(docs, spark.createDataFrame([(1, 1), (2, 0)], "doc_id long, toxic int"), max_rows=5)
+    assert len(released) == 1
+    storage.key_filter(docs, "doc_id")
+    assert len(released) == 2
